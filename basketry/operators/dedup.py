@@ -19,16 +19,18 @@ def unique_events(events: DataFrame, columns: list[str] | None = None,
                   complete_only: bool = False) -> DataFrame:
     """One row per ``event_id`` with the requested columns.
 
-    Rows sharing an id are identical, so any copy may be kept; projecting first
-    keeps the shuffle narrow. With ``complete_only``, rows with a null in any
-    event column are dropped before the projection.
+    Rows sharing an id are identical, so deduplicating the projected rows as a
+    whole is the same as keeping one row per id; it plans as a hash aggregate
+    with map-side partial deduplication, and projecting first keeps the
+    shuffle narrow. With ``complete_only``, rows with a null in any event
+    column are dropped before the projection.
     """
     if complete_only:
         events = events.where(all_present([c for c in EVENT_COLUMNS if c in events.columns]))
     cols = list(columns or events.columns)
     if "event_id" not in cols:
         cols = ["event_id", *cols]
-    return events.select(*cols).dropDuplicates(["event_id"])
+    return events.select(*cols).distinct()
 
 
 def distinct_records(events: DataFrame) -> DataFrame:
