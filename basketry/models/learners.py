@@ -24,11 +24,14 @@ def make_learner(name: str, spec: FeatureSpec, max_bins: int, label: str = "labe
     if name == "gbm":
         return [tree_assembler(spec), GBTClassifier(
             labelCol=label, featuresCol="features", maxIter=50, maxDepth=5, stepSize=0.1,
-            minInstancesPerNode=10, maxBins=max_bins, seed=SEED)]
+            minInstancesPerNode=10, maxBins=max_bins, seed=SEED, cacheNodeIds=True)]
     if name == "random_forest":
+        # Deep trees: cache each row's node id instead of re-walking the trees, and
+        # let one pass over the data grow more nodes.
         return [tree_assembler(spec), RandomForestClassifier(
             labelCol=label, featuresCol="features", numTrees=50, maxDepth=20,
-            featureSubsetStrategy="sqrt", maxBins=max_bins, seed=SEED)]
+            featureSubsetStrategy="sqrt", maxBins=max_bins, seed=SEED, cacheNodeIds=True,
+            maxMemoryInMB=1024)]
     if name == "logistic":
         return [*linear_stages(spec), LogisticRegression(
             labelCol=label, featuresCol="features", family="binomial", elasticNetParam=0.5,
@@ -36,7 +39,7 @@ def make_learner(name: str, spec: FeatureSpec, max_bins: int, label: str = "labe
     if name == "boosted":
         return [tree_assembler(spec), GBTClassifier(
             labelCol=label, featuresCol="features", maxIter=100, maxDepth=6, stepSize=0.1,
-            maxBins=max_bins, seed=SEED)]
+            maxBins=max_bins, seed=SEED, cacheNodeIds=True)]
     raise ValueError(f"unknown learner {name}")
 
 
