@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.models.features import WITH_RFM, WITHOUT_RFM, category_bins
 from basketry.models.learners import BASE_LEARNERS, class1_probability, make_learner
 from basketry.models.stacking import (
-    ENSEMBLE, PreparedSplit, prepare, run_learner, run_suite, test_auc, with_predictions,
+    ENSEMBLE, PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
 from basketry.operators.evaluation import auc, classification_metrics, confusion_counts, roc_curve
 from basketry.operators.sampling import balanced_sample, train_test_split
@@ -81,7 +81,7 @@ def _suite_report(spark: SparkSession, data_dir: str, variant: str) -> DataFrame
     prep = prepared(spark, data_dir, variant)
     train_rows = prep.train.count()
     test_rows = prep.test.count()
-    return (test_auc(preds)
+    return (holdout_auc(preds)
             .select("model", "auc", F.lit(train_rows).cast("long").alias("train_rows"),
                     F.lit(test_rows).cast("long").alias("test_rows")))
 
@@ -100,7 +100,7 @@ def rfm_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC with and without the RFM segment per model, and the gain from it."""
     both = None
     for variant in VARIANTS:
-        part = test_auc(suite_predictions(spark, data_dir, variant)).withColumn("variant", F.lit(variant))
+        part = holdout_auc(suite_predictions(spark, data_dir, variant)).withColumn("variant", F.lit(variant))
         both = part if both is None else both.unionByName(part)
     test_rows = prepared(spark, data_dir, "with_rfm").test.count()
     with_auc = both.where("variant = 'with_rfm'").select("model", F.col("auc").alias("_with"))
