@@ -1,10 +1,12 @@
 """Exact ranks, running totals and quantiles without a single-partition window.
 
 A window ordered over a whole table runs in one task. These operators instead
-cut the order column into ranges at approximate quantiles, total each range
-(a small table), turn those totals into offsets, and finish with windows
-partitioned by range. Work per task is bounded by the range size, which the
-number of ranges controls.
+range-partition the rows by (group keys, order column) — Spark samples the
+data for range bounds and places each row by binary search — and tag every
+row with its range. Each range is then totalled (a small table), the totals
+become per-range offsets, and the final window runs within one range at a
+time. The number of ranges follows ``spark.sql.shuffle.partitions``, so work
+per task stays bounded as the data grows.
 """
 
 from __future__ import annotations
@@ -12,33 +14,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import checkpoint_dir
 
-def _range_ids(df: DataFrame, keys: list[str], order_col: str, ranges: int) -> DataFrame:
-    """Tag rows with ``_range``: monotone in ``order_col`` within each key group."""
-    probes = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col), probes, 10_000).alias("_cuts")) if keys else \
-        df.agg(F.percentile_approx(F.col(order_col), probes, 10_000).alias("_cuts"))
-    # One row per key group carrying at most ``ranges - 1`` cut points.
-    joined = df.join(F.broadcast(cuts), keys) if keys else df.crossJoin(F.broadcast(cuts))
-    value = F.col(order_col)
-    range_id = F.size(F.filter(F.col("_cuts"), lambda c: c < value))
-    return joined.withColumn("_range", range_id).drop("_cuts")
+MIN_RANGES = 16
+
+
+def range_count(df: DataFrame) -> int:
+    """Twice the configured shuffle width (at least 16)."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_RANGES, 2 * shuffle)
+
+
+def _with_ranges(df: DataFrame, keys: list[str], order: list[str], ranges: int) -> DataFrame:
+    """Tag rows with ``_range``, ascending in (keys, order).
+
+    The tagged rows are checkpointed to the session's checkpoint folder: the
+    range bounds come from sampling, and freezing the tags keeps them identical
+    for the totals and the windows that both read them.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
 
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, weights: dict[str, Column],
-                   tiebreak: list[str] | None = None, ranges: int = 64) -> DataFrame:
+                   tiebreak: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Inclusive running sums of ``weights`` by ascending ``order_col`` within ``keys``.
 
     Adds ``cum_<name>`` (sum over rows ordered before or equal to the row, ties
     in ``order_col`` broken by ``tiebreak``) and ``total_<name>`` (group total).
-    ``order_col`` must be numeric. The key groups are expected to be few
-    (models, metrics, classes); rows per group may be unbounded.
     """
     tiebreak = tiebreak or []
-    tagged = _range_ids(df, keys, order_col, ranges)
+    base = df
     for name, expr in weights.items():
-        tagged = tagged.withColumn(f"_w_{name}", expr)
+        base = base.withColumn(f"_w_{name}", expr)
+    tagged = _with_ranges(base, keys, [order_col, *tiebreak], ranges or range_count(df))
     part_keys = [*keys, "_range"]
     range_totals = tagged.groupBy(*part_keys).agg(
         *[F.sum(f"_w_{name}").alias(f"_rt_{name}") for name in weights])
@@ -50,7 +60,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, weights: dict
         *[F.sum(f"_rt_{name}").over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in weights])
     within = Window.partitionBy(*part_keys).orderBy(order_col, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # ``offsets`` has one row per (group, range): small, so it is broadcast.
+    # ``offsets`` has one row per (group, range), a few per shuffle partition: broadcast.
     result = tagged.join(F.broadcast(offsets), part_keys)
     for name in weights:
         result = result.withColumn(f"cum_{name}", F.col(f"_off_{name}") + F.sum(f"_w_{name}").over(within))
@@ -58,14 +68,14 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, weights: dict
 
 
 def row_ranks(df: DataFrame, keys: list[str], order_col: str, tiebreak: list[str],
-              ranges: int = 64) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """1-based rank of each row by (``order_col``, ``tiebreak``) within ``keys``, plus group size ``n``."""
     ranked = running_totals(df, keys, order_col, {"rows": F.lit(1).cast("long")}, tiebreak, ranges)
     return ranked.withColumnRenamed("cum_rows", "rank").withColumnRenamed("total_rows", "n")
 
 
 def exact_quantiles(values: DataFrame, key: str, value_col: str, probs: list[float],
-                    ranges: int = 64) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles per ``key`` group (position (n-1)p, as ``percentile``).
 
     Returns one row per (key, p) with columns ``key``, ``p``, ``quantile``.
