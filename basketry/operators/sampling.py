@@ -51,3 +51,8 @@ def train_test_split(df: DataFrame, key: str, seed: int, train_fraction: float =
     if folds:
         out = out.withColumn("fold", F.when(is_train, F.pmod(F.col("rank") - 1, F.lit(folds)).cast("int")))
     return out.drop("_h", "rank", "n")
+
+
+def shuffle_rows(df: DataFrame, key: str, seed: int) -> DataFrame:
+    """A reproducible random permutation: rows sorted by a seeded hash of ``key``."""
+    return df.orderBy(seeded_hash(seed, key), F.col(key))

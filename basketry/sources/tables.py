@@ -66,3 +66,39 @@ def raw_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores", SCORES_SCHEMA)
+
+
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Events from header CSV files with the declared schema (no inference pass).
+
+    Times are read as written (``yyyy-MM-dd HH:mm:ss``, optionally with a
+    ``UTC`` suffix) into ``timestamp_ntz``; an empty field is null. Files
+    without an ``event_id`` column get one from the file position, assigned
+    once, so write the result before relying on the ids across jobs.
+    """
+    from pyspark.sql import functions as F
+
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in EVENTS_SCHEMA.fields
+                                if f.name != "event_id"])
+    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).schema(text_schema).csv(path))
+    stamp = F.regexp_replace(F.col("event_time"), " UTC$", "")
+    typed = raw.select(
+        F.monotonically_increasing_id().alias("event_id"),
+        F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields
+          if f.name not in ("event_id", "event_time")])
+    return typed
+
+
+def read_features(spark: SparkSession, path: str, label: str = "is_purchased") -> DataFrame:
+    """A written feature table with the label as an integer class."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df.withColumn(label, F.col(label).cast("int"))
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Prediction files written per ``variant=``/``model=`` folder, with those as columns."""
+    return spark.read.option("basePath", path).parquet(path)
