@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.ranking import row_ranks
+
 
 def code_tables(df: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
     """Per column: (value, code) where code is the value's 0-based rank among the
@@ -16,7 +18,8 @@ def code_tables(df: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
     tables = {}
     for c in columns:
         values = df.select(F.col(c).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
-        ranked = values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code"))
+        # Ranks come from range-partitioned running counts, not a whole-table window.
+        ranked = row_ranks(values, [], "value", []).select("value", (F.col("rank") - 1).cast("int").alias("code"))
         null_code = values.agg(F.count("*").cast("int").alias("code")).select(
             F.lit(None).cast("string").alias("value"), "code")
         tables[c] = ranked.unionByName(null_code)

@@ -43,6 +43,7 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, weights: dict
 
     Adds ``cum_<name>`` (sum over rows ordered before or equal to the row, ties
     in ``order_col`` broken by ``tiebreak``) and ``total_<name>`` (group total).
+    ``order_col`` may be of any orderable type (strings order by code point).
     """
     tiebreak = tiebreak or []
     base = df
