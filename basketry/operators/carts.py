@@ -18,6 +18,8 @@ from basketry.functions.columns import all_present, category_level, event_weekda
 from basketry.sources.tables import EVENT_COLUMNS
 
 CART_TYPES = ["cart", "purchase"]
+# Columns of the first cart event that the feature tables use.
+FIRST_CART_COLUMNS = ["event_id", "event_time", "brand", "price", "user_id", "category_code"]
 
 
 def _first_row(columns: list[str], condition: Column) -> Column:
@@ -105,8 +107,11 @@ def cart_features_rfm(events: DataFrame, segments: DataFrame) -> DataFrame:
     without one get null. The RFM segment and ``activity_count`` both include
     the purchase being predicted (label leakage, kept for comparability).
     """
-    groups = cart_groups(events, EVENT_COLUMNS)
-    groups = groups.where(all_present([f"first.{c}" for c in EVENT_COLUMNS]))
+    # Only the columns the features use, plus a completeness flag, travel through
+    # the shuffle of the cart groups.
+    flagged = events.withColumn("_complete", all_present([c for c in EVENT_COLUMNS if c in events.columns]))
+    groups = cart_groups(flagged, FIRST_CART_COLUMNS + ["_complete"])
+    groups = groups.where(F.col("first._complete"))
     activity = session_activity(events, engaged_users(events))
     features = _feature_columns(groups, activity)
     return (features.join(segments.select("user_id", "RFM_label"), "user_id", "left")
@@ -120,7 +125,7 @@ def cart_features_base(complete_events: DataFrame) -> DataFrame:
     Input must already exclude events with any null column; activity counts
     events of users with any cart or purchase event.
     """
-    groups = cart_groups(complete_events, EVENT_COLUMNS)
+    groups = cart_groups(complete_events, FIRST_CART_COLUMNS)
     activity = session_activity(complete_events, buying_or_carting_users(complete_events))
     return _feature_columns(groups, activity).select(
         "event_id", "brand", "price", "event_weekday", "category_code_level1",

@@ -233,3 +233,19 @@ def _encoded_sql() -> str:
 
 
 ENCODED_CART_FEATURES_SQL = _encoded_sql()
+
+
+def hourly_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of day of the first cart event: carts, carts never bought, and their share."""
+    labelled = carts.label_carts(_events(spark, data_dir))
+    return (labelled.groupBy(F.hour("event_time").cast("int").alias("cart_hour"))
+            .agg(F.count("*").alias("carts"), F.count_if(F.col("is_purchased") == 0).alias("abandoned"))
+            .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))
+
+
+HOURLY_CART_ABANDONMENT_SQL = f"""
+SELECT CAST(hour(event_time) AS INTEGER) AS cart_hour, count(*) AS carts,
+       count(*) FILTER (WHERE is_purchased = 0) AS abandoned,
+       count(*) FILTER (WHERE is_purchased = 0) / count(*) AS abandonment_rate
+FROM ({LABEL_CARTS_SQL}) GROUP BY 1
+"""

@@ -122,3 +122,18 @@ SELECT RFM_label, round_even(avg(Recency), 1) AS RecencyMean,
        count(*) AS Count
 FROM ({RFM_SEGMENTS_SQL}) GROUP BY RFM_label
 """
+
+
+def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer segment: buying users, those with two or more purchase sessions, and their share."""
+    from pyspark.sql import functions as F
+    return (rfm_segments(spark, data_dir).groupBy("RFM_label")
+            .agg(F.count("*").alias("users"), F.count_if(F.col("Frequency") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_share", F.col("repeat_buyers") / F.col("users")))
+
+
+REPEAT_BUYER_SHARE_SQL = f"""
+SELECT RFM_label, count(*) AS users, count(*) FILTER (WHERE Frequency >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE Frequency >= 2) / count(*) AS repeat_share
+FROM ({RFM_SEGMENTS_SQL}) GROUP BY RFM_label
+"""

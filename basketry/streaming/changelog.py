@@ -3,8 +3,8 @@
 Every micro-batch writes the rows whose values changed to its own folder
 ``batch_id=<n>``, replacing that folder if the batch runs again after a
 restart, so a re-executed batch never doubles anything. The current table is
-the latest row per key across all batch folders (merge on read); ``compact``
-folds the history into one snapshot folder to keep reads short.
+the latest row per key across all batch folders (merge on read), one grouped
+aggregation over the recorded changes.
 """
 
 from __future__ import annotations

@@ -54,6 +54,8 @@ def test_confusion_statistics(scored):
     assert abs(rep.acc_lower - 0.3475471) < 1e-6 and abs(rep.acc_upper - 0.9332605) < 1e-6
     # McNemar with continuity correction: (|1 - 2| - 1)^2 / 3 = 0 -> p = 1.
     assert math.isclose(rep.mcnemar_p, 1.0)
+    only = ev.confusion_report(ev.confusion_counts(scored.where("model = 'only_neg'"), G), G).collect()[0]
+    assert only.mcnemar_p is None and only.specificity is None
     m = ev.classification_metrics(counts, G).collect()[0]
     assert math.isclose(m.accuracy, 0.7) and math.isclose(m.precision, 0.6)
     assert math.isclose(m.recall, 0.75) and abs(m.f_half_weighted - 0.711538) < 1e-6
