@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import join_lookup
 from basketry.operators.ranking import row_ranks
 
 
@@ -34,9 +35,7 @@ def apply_codes(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         known = table.where(F.col("value").isNotNull()).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         out = (out.withColumn(f"_v_{c}", F.col(c).cast("string"))
-               # The vocabulary is joined as a normal join: adaptive execution
-               # broadcasts it once its measured size is small.
-               .join(known, f"_v_{c}", "left")
+               .transform(lambda d: join_lookup(d, known, f"_v_{c}", "left"))
                .crossJoin(F.broadcast(unknown))
                .withColumn(c, F.coalesce(F.col(f"_code_{c}"), F.col(f"_unk_{c}")))
                .drop(f"_v_{c}", f"_code_{c}", f"_unk_{c}"))

@@ -1,0 +1,23 @@
+"""Join helpers that choose a broadcast only behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup table is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner",
+                max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``df`` to a lookup table, broadcasting the lookup only if it is measured small.
+
+    The lookup (a vocabulary, a user list) is counted first; up to ``max_rows``
+    rows it is broadcast, so ``df`` is not shuffled at all and a hot key costs
+    nothing extra. Above that the join is left to the planner: a shuffle join
+    whose skewed partitions adaptive execution splits.
+    """
+    if lookup.count() <= max_rows:
+        return df.join(F.broadcast(lookup), on, how)
+    return df.join(lookup, on, how)
