@@ -44,9 +44,30 @@ def fit_indexers(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
     return Pipeline(stages=indexers(spec)).fit(df)
 
 
-def category_bins(index_model: PipelineModel) -> int:
+def category_bins(index_model: PipelineModel, spec: FeatureSpec | None = None,
+                  ordinal: tuple[str, ...] = ()) -> int:
     """``maxBins`` large enough for the widest categorical column (its levels plus unknown)."""
-    return max([32] + [len(stage.labels) + 1 for stage in index_model.stages])
+    names = spec.categorical if spec is not None else [None] * len(index_model.stages)
+    return max([32] + [len(stage.labels) + 1 for name, stage in zip(names, index_model.stages)
+                       if name not in ordinal])
+
+
+def ordinal_columns(index_model: PipelineModel, spec: FeatureSpec, training_rows: int) -> tuple[str, ...]:
+    """Categorical columns with more levels than the smallest training set has rows.
+
+    MLlib's trees bin at most one category per training row, so such a column
+    cannot be split as categorical; it is passed to the trees as its ordinal
+    code instead (code order is the values' code-point order).
+    """
+    return tuple(c for c, stage in zip(spec.categorical, index_model.stages)
+                 if len(stage.labels) + 1 > training_rows)
+
+
+def as_ordinal(indexed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Drop the nominal metadata of ``<col>_idx`` so learners read it as a number."""
+    for c in columns:
+        indexed = indexed.withMetadata(f"{c}_idx", {})
+    return indexed
 
 
 def tree_assembler(spec: FeatureSpec) -> VectorAssembler:

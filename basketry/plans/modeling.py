@@ -169,12 +169,14 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> BoostedFit:
                             "boosted_split")
         spec = WITHOUT_RFM
         # Codes are fitted on the whole balanced sample, before splitting.
-        from basketry.models.features import fit_indexers
+        from basketry.models.features import as_ordinal, fit_indexers, ordinal_columns
         index_model = fit_indexers(split, spec)
-        bins = category_bins(index_model)
         labelled = split.withColumn("label", F.col("is_purchased").cast("double"))
         train = labelled.where("split = 'train'").persist()
-        learner = Pipeline(stages=make_learner("boosted", spec, bins)).fit(index_model.transform(train))
+        ordinal = ordinal_columns(index_model, spec, train.count())
+        bins = category_bins(index_model, spec, ordinal)
+        learner = Pipeline(stages=make_learner("boosted", spec, bins)).fit(
+            as_ordinal(index_model.transform(train), ordinal))
         model = PipelineModel(stages=[*index_model.stages, *learner.stages])
         path = output_path(spark, "boosted_model")
         model.write().overwrite().save(path)
