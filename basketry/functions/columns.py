@@ -21,6 +21,12 @@ def event_date(ts: str | Column = "event_time") -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def hour_start(ts: str | Column = "event_time") -> Column:
+    """``ts`` truncated to the hour, built from its fields so no time zone is involved."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
+
+
 def event_weekday(ts: str | Column = "event_time") -> Column:
     """Monday = 0 ... Sunday = 6."""
     return F.weekday(F.col(ts) if isinstance(ts, str) else ts)
@@ -38,9 +44,10 @@ def category_depth(code: str | Column) -> Column:
 
 
 def timestamp_literal(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` constant, parsed from text so no time zone is applied."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_before(ts: str | Column, as_of: dt.datetime | str) -> Column:

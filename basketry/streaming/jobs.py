@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.functions.columns import days_before, event_date, exact_money, timestamp_literal
+from basketry.functions.columns import days_before, event_date, exact_money, hour_start, timestamp_literal
 from basketry.sources.tables import EVENTS_SCHEMA
 from basketry.streaming.changelog import ChangelogTable
 
@@ -93,7 +93,7 @@ def daily_event_counts(spark: SparkSession, landing_dir: str, state_dir: str, un
 def hourly_event_windows(spark: SparkSession, landing_dir: str, state_dir: str, until_caught_up: bool = True,
                          files_per_batch: int = 1) -> DataFrame:
     """Events and distinct users per one-hour event-time window and type; late rows count in their window."""
-    period = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    period = hour_start("event_time")
     table = _period_counts(spark, landing_dir, state_dir, "hourly_event_windows", period, until_caught_up,
                            files_per_batch)
     return _summarize_periods(spark, table).select(
