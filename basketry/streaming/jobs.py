@@ -62,31 +62,44 @@ _PERIOD_USER = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("events", T.LongType())])
 
 
-def _period_counts(spark, landing_dir, state_dir, name, period, until_caught_up, files_per_batch):
-    """Events per (period, type, user) in state; the summary counts users per (period, type).
+_PERIOD_SUMMARY = T.StructType([
+    T.StructField("period", T.TimestampNTZType()), T.StructField("event_type", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("users", T.LongType())])
+
 
-    Keeping the user in the key makes distinct users exact: a (period, type)
-    gains a user exactly when a new key appears.
+def _period_counts(spark, landing_dir, state_dir, name, period, until_caught_up, files_per_batch) -> DataFrame:
+    """Events per (period, type, user) in state; the output counts users per (period, type).
+
+    Keeping the user in the state key makes distinct users exact: a (period,
+    type) gains a user exactly when a new key appears. After recording the
+    changed keys, each micro-batch recomputes the output rows of only the
+    (period, type) pairs it touched, so late rows update their own period.
     """
     feed = event_feed(spark, landing_dir, files_per_batch)
     updates = feed.groupBy(period.alias("period"), "event_type", "user_id").agg(F.count("*").alias("events"))
-    table = ChangelogTable(os.path.join(state_dir, name, "table"), ["period", "event_type", "user_id"], _PERIOD_USER)
-    _run(updates, table, state_dir, name, until_caught_up)
-    return table
+    per_user = ChangelogTable(os.path.join(state_dir, name, "per_user"), ["period", "event_type", "user_id"],
+                              _PERIOD_USER)
+    summary = ChangelogTable(os.path.join(state_dir, name, "table"), ["period", "event_type"], _PERIOD_SUMMARY)
 
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        per_user.write_batch(changed, batch_id)
+        touched = changed.select("period", "event_type").distinct()
+        rows = (per_user.current(spark, before_batch=batch_id + 1)
+                .join(touched, ["period", "event_type"], "left_semi")
+                .groupBy("period", "event_type").agg(F.sum("events").alias("events"), F.count("*").alias("users")))
+        summary.write_batch(rows, batch_id)
 
-def _summarize_periods(spark: SparkSession, table: ChangelogTable) -> DataFrame:
-    return table.current(spark).groupBy("period", "event_type").agg(
-        F.sum("events").alias("events"), F.count("*").alias("users"))
+    _run(updates, summary, state_dir, name, until_caught_up, on_batch)
+    return summary.current(spark)
 
 
 def daily_event_counts(spark: SparkSession, landing_dir: str, state_dir: str, until_caught_up: bool = True,
                        files_per_batch: int = 1) -> DataFrame:
     """Events and distinct users per (UTC date, event type), current after every batch."""
     period = event_date("event_time").cast("timestamp_ntz")
-    table = _period_counts(spark, landing_dir, state_dir, "daily_event_counts", period, until_caught_up,
-                           files_per_batch)
-    return _summarize_periods(spark, table).select(
+    out = _period_counts(spark, landing_dir, state_dir, "daily_event_counts", period, until_caught_up,
+                         files_per_batch)
+    return out.select(
         F.to_date("period").alias("event_date"), "event_type", "events", "users")
 
 
@@ -94,9 +107,9 @@ def hourly_event_windows(spark: SparkSession, landing_dir: str, state_dir: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Events and distinct users per one-hour event-time window and type; late rows count in their window."""
     period = hour_start("event_time")
-    table = _period_counts(spark, landing_dir, state_dir, "hourly_event_windows", period, until_caught_up,
-                           files_per_batch)
-    return _summarize_periods(spark, table).select(
+    out = _period_counts(spark, landing_dir, state_dir, "hourly_event_windows", period, until_caught_up,
+                         files_per_batch)
+    return out.select(
         F.col("period").alias("window_start"), "event_type", "events", "users")
 
 
