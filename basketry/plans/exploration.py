@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import category_level, event_date
+from basketry.functions.columns import all_present, category_level
 from basketry.operators import explore
 from basketry.operators.dedup import distinct_records, unique_events
-from basketry.sources.tables import shop_events
+from basketry.operators.sketches import heavy_hitters
+from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
 # Shared DuckDB fragments: one row per event_id, and the complete subset.
 UNIQUE_EVENTS_SQL = "(SELECT DISTINCT ON (event_id) * FROM shop_events)"
@@ -63,8 +64,6 @@ FROM {COMPLETE_EVENTS_SQL} GROUP BY brand
 
 def daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors per UTC day over complete events."""
-    from basketry.functions.columns import all_present
-    from basketry.sources.tables import EVENT_COLUMNS
     ev = shop_events(spark, data_dir).where(all_present(EVENT_COLUMNS))
     return explore.daily_visitors(ev)
 
@@ -77,8 +76,6 @@ FROM {COMPLETE_EVENTS_SQL} GROUP BY 1
 
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per UTC day over complete events (HyperLogLog++, 1% rsd)."""
-    from basketry.functions.columns import all_present
-    from basketry.sources.tables import EVENT_COLUMNS
     ev = shop_events(spark, data_dir).where(all_present(EVENT_COLUMNS))
     return explore.approx_daily_visitors(ev)
 
@@ -220,7 +217,6 @@ TOP_BRANDS_COMPLETE_SQL = _top_sql("brand", 50, COMPLETE_EVENTS_SQL)
 
 def approx_top_brands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate ``k`` most frequent brands from mergeable heavy-hitter summaries."""
-    from basketry.operators.sketches import heavy_hitters
     ev = unique_events(shop_events(spark, data_dir), ["brand"])
     return heavy_hitters(ev.where(F.col("brand").isNotNull()), "brand", k, epsilon=0.0005)
 
@@ -262,9 +258,3 @@ EVENT_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY event_time, event_id) AS INTEGER) AS pos, *
 FROM {UNIQUE_EVENTS_SQL} ORDER BY event_time, event_id LIMIT 5
 """
-
-
-def events_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Helper view: unique events with their UTC date (used by reports)."""
-    ev = unique_events(shop_events(spark, data_dir), ["event_time", "event_type", "user_id"])
-    return ev.withColumn("event_date", event_date("event_time"))

@@ -16,10 +16,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.models.features import WITH_RFM, WITHOUT_RFM, category_bins
+from basketry.models.features import (
+    WITH_RFM, WITHOUT_RFM, as_ordinal, category_bins, fit_indexers, ordinal_columns,
+)
 from basketry.models.learners import BASE_LEARNERS, class1_probability, make_learner
 from basketry.models.stacking import (
-    ENSEMBLE, PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
+    PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
 from basketry.operators.evaluation import auc, classification_metrics, confusion_counts, roc_curve
 from basketry.operators.sampling import balanced_sample, train_test_split
@@ -29,7 +31,6 @@ from basketry.sources.sinks import write_table
 
 VARIANTS = {"with_rfm": WITH_RFM, "without_rfm": WITHOUT_RFM}
 BOOSTED_SPLIT_SEED = 0
-MODEL_ORDER = [*BASE_LEARNERS, ENSEMBLE]
 
 _lock = threading.Lock()
 _cache: dict[tuple, object] = {}
@@ -169,7 +170,6 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> BoostedFit:
                             "boosted_split")
         spec = WITHOUT_RFM
         # Codes are fitted on the whole balanced sample, before splitting.
-        from basketry.models.features import as_ordinal, fit_indexers, ordinal_columns
         index_model = fit_indexers(split, spec)
         labelled = split.withColumn("label", F.col("is_purchased").cast("double"))
         train = labelled.where("split = 'train'").persist()
