@@ -39,7 +39,7 @@ def make_learner(name: str, spec: FeatureSpec, max_bins: int, label: str = "labe
     if name == "boosted":
         return [tree_assembler(spec), GBTClassifier(
             labelCol=label, featuresCol="features", maxIter=100, maxDepth=6, stepSize=0.1,
-            maxBins=max_bins, seed=SEED, cacheNodeIds=True)]
+            maxBins=max_bins, seed=SEED)]
     raise ValueError(f"unknown learner {name}")
 
 
@@ -52,3 +52,19 @@ def class1_probability(scored: DataFrame) -> DataFrame:
     """Replace MLlib's output vectors by ``p1``, the probability of class 1."""
     return (scored.withColumn("p1", vector_to_array(F.col("probability"))[1])
             .drop("features", "rawPrediction", "probability", "prediction"))
+
+
+ROWS_PER_PARTITION = 1_000_000
+
+
+def sized_for_fitting(df: DataFrame) -> DataFrame:
+    """About a million feature rows per partition: every fit makes dozens of passes
+    over its input, and each pass costs one task per partition."""
+    rows = df.count()
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    current = df.rdd.getNumPartitions()
+    if current > wanted:
+        return df.coalesce(wanted)
+    if current < wanted:
+        return df.repartition(wanted)
+    return df

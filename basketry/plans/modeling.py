@@ -16,10 +16,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.models.features import (
-    WITH_RFM, WITHOUT_RFM, as_ordinal, category_bins, fit_indexers, ordinal_columns,
-)
-from basketry.models.learners import BASE_LEARNERS, class1_probability, make_learner
+from basketry.models.features import WITH_RFM, WITHOUT_RFM, as_ordinal, fit_indexers
+from basketry.models.learners import BASE_LEARNERS, class1_probability, make_learner, sized_for_fitting
 from basketry.models.stacking import (
     PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
@@ -31,6 +29,7 @@ from basketry.sources.sinks import write_table
 
 VARIANTS = {"with_rfm": WITH_RFM, "without_rfm": WITHOUT_RFM}
 BOOSTED_SPLIT_SEED = 0
+BOOSTED_BINS = 256
 
 _lock = threading.Lock()
 _cache: dict[tuple, object] = {}
@@ -169,14 +168,14 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> BoostedFit:
         split = write_table(train_test_split(sample, "event_id", BOOSTED_SPLIT_SEED, 0.75),
                             "boosted_split")
         spec = WITHOUT_RFM
-        # Codes are fitted on the whole balanced sample, before splitting.
+        # Codes are fitted on the whole balanced sample, before splitting, and the
+        # trees read them as ordered numbers (label-encoded predictors), binned
+        # into at most 256 candidate splits per feature.
         index_model = fit_indexers(split, spec)
         labelled = split.withColumn("label", F.col("is_purchased").cast("double"))
-        train = labelled.where("split = 'train'").persist()
-        ordinal = ordinal_columns(index_model, spec, train.count())
-        bins = category_bins(index_model, spec, ordinal)
-        learner = Pipeline(stages=make_learner("boosted", spec, bins)).fit(
-            as_ordinal(index_model.transform(train), ordinal))
+        train = sized_for_fitting(labelled.where("split = 'train'")).persist()
+        learner = Pipeline(stages=make_learner("boosted", spec, BOOSTED_BINS)).fit(
+            as_ordinal(index_model.transform(train), spec.categorical))
         model = PipelineModel(stages=[*index_model.stages, *learner.stages])
         path = output_path(spark, "boosted_model")
         model.write().overwrite().save(path)
