@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import all_present, category_level, event_weekday
-from basketry.operators.joins import join_lookup
 from basketry.sources.tables import EVENT_COLUMNS
 
 CART_TYPES = ["cart", "purchase"]
@@ -84,11 +83,12 @@ def session_activity(events: DataFrame, users: DataFrame) -> DataFrame:
 def engaged_user_events(events: DataFrame) -> DataFrame:
     """All events of engaged users, unchanged.
 
-    The user list is broadcast when it is measured small, so the events are not
-    shuffled by user (one user can own a large share of the events); otherwise
-    the semi join is planned as a shuffle join with adaptive skew splitting.
+    The user list derives from the whole event table, so counting it up front
+    would cost a second pass; the semi join is left to adaptive execution,
+    which broadcasts the list when its measured size is small and otherwise
+    splits the partitions of very active users.
     """
-    return join_lookup(events, engaged_users(events), "user_id", "left_semi").select(*events.columns)
+    return events.join(engaged_users(events), "user_id", "left_semi").select(*events.columns)
 
 
 def _feature_columns(groups: DataFrame, activity: DataFrame) -> DataFrame:
