@@ -4,7 +4,9 @@ Every micro-batch writes the rows whose values changed to its own folder
 ``batch_id=<n>``, replacing that folder if the batch runs again after a
 restart, so a re-executed batch never doubles anything. The current table is
 the latest row per key across all batch folders (merge on read), one grouped
-aggregation over the recorded changes.
+aggregation over the recorded changes. ``compact`` folds the batches up to a
+point into a snapshot, after which reads start from the snapshot; the snapshot
+becomes visible only once it is completely written.
 """
 
 from __future__ import annotations
@@ -33,19 +35,42 @@ class ChangelogTable:
         changes.select(*cols, DELETED).write.mode("overwrite").parquet(
             os.path.join(self.path, f"batch_id={batch_id}"))
 
-    def _history(self, spark: SparkSession) -> DataFrame | None:
+    def _latest_compaction(self, spark: SparkSession, before_batch: int | None) -> int | None:
+        try:
+            marks = spark.read.schema("through long").parquet(os.path.join(self.path, "compactions"))
+        except AnalysisException:
+            return None
+        if before_batch is not None:
+            marks = marks.where(F.col("through") < before_batch)
+        return marks.agg(F.max("through")).first()[0]
+
+    def _history(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
         full = T.StructType([*self.schema.fields, T.StructField(DELETED, T.BooleanType()),
                              T.StructField("batch_id", T.LongType())])
         try:
-            return spark.read.schema(full).option("basePath", self.path).parquet(
+            batches = spark.read.schema(full).option("basePath", self.path).parquet(
                 os.path.join(self.path, "batch_id=*"))
         except AnalysisException:
             # No batch has been recorded yet.
             return None
+        through = self._latest_compaction(spark, before_batch)
+        if through is None:
+            return batches
+        cols = [f.name for f in self.schema.fields]
+        snapshot = (spark.read.schema(self.schema).parquet(os.path.join(self.path, "snapshot", f"through={through}"))
+                    .select(*cols, F.lit(False).alias(DELETED), F.lit(through).cast("long").alias("batch_id")))
+        return snapshot.unionByName(batches.where(F.col("batch_id") > through))
+
+    def compact(self, spark: SparkSession, through_batch: int) -> None:
+        """Write the state as of ``through_batch`` as a snapshot and mark it usable."""
+        snapshot = self.current(spark, before_batch=through_batch + 1)
+        snapshot.write.mode("overwrite").parquet(os.path.join(self.path, "snapshot", f"through={through_batch}"))
+        spark.createDataFrame([(through_batch,)], "through long").write.mode("append").parquet(
+            os.path.join(self.path, "compactions"))
 
     def current(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """The latest row per key (optionally only from batches before ``before_batch``)."""
-        history = self._history(spark)
+        history = self._history(spark, before_batch)
         cols = [f.name for f in self.schema.fields]
         if history is None:
             return spark.createDataFrame([], self.schema)

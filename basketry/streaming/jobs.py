@@ -38,13 +38,20 @@ def event_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     return stream.dropDuplicates(["event_id"])
 
 
+COMPACT_EVERY = 50
+
+
 def _run(updates: DataFrame, table: ChangelogTable, state_dir: str, name: str, until_caught_up: bool,
-         on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+         on_batch: Callable[[DataFrame, int], None] | None = None,
+         also_compact: tuple[ChangelogTable, ...] = ()) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch, batch_id)
         else:
             table.write_batch(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for t in (table, *also_compact):
+                t.compact(batch.sparkSession, batch_id)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", os.path.join(state_dir, name, "checkpoint")))
@@ -89,7 +96,7 @@ def _period_counts(spark, landing_dir, state_dir, name, period, until_caught_up,
                 .groupBy("period", "event_type").agg(F.sum("events").alias("events"), F.count("*").alias("users")))
         summary.write_batch(rows, batch_id)
 
-    _run(updates, summary, state_dir, name, until_caught_up, on_batch)
+    _run(updates, summary, state_dir, name, until_caught_up, on_batch, also_compact=(per_user,))
     return summary.current(spark)
 
 
@@ -209,5 +216,5 @@ def rfm_metrics(spark: SparkSession, landing_dir: str, state_dir: str, as_of: dt
                         F.lit(True).alias("_deleted")))
         users.write_batch(fresh.withColumn("_deleted", F.lit(False)).unionByName(gone), batch_id)
 
-    _run(updates, users, state_dir, "rfm_metrics", until_caught_up, on_batch)
+    _run(updates, users, state_dir, "rfm_metrics", until_caught_up, on_batch, also_compact=(orders,))
     return users.current(spark)
