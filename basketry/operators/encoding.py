@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +11,38 @@ from basketry.operators.joins import join_lookup
 from basketry.operators.ranking import row_ranks
 
 
-def code_tables(df: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
-    """Per column: (value, code) where code is the value's 0-based rank among the
-    distinct non-null values in code-point order; null gets the number of values.
+def code_table(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, code) for every listed column.
 
-    The tables have one row per distinct value, so they are as small as the
-    column's vocabulary (brands and categories come from a bounded catalogue).
+    A value's code is its 0-based rank among the column's distinct non-null
+    values in code-point order; null (value null) gets the number of values.
+    All columns are ranked in one pass: their distinct values are stacked and
+    ranked per column with range-partitioned running counts. The table has one
+    row per distinct value, as small as the vocabularies (brands and categories
+    come from a bounded catalogue).
     """
-    tables = {}
-    for c in columns:
-        values = df.select(F.col(c).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
-        # Ranks come from range-partitioned running counts, not a whole-table window.
-        ranked = row_ranks(values, [], "value", []).select("value", (F.col("rank") - 1).cast("int").alias("code"))
-        null_code = values.agg(F.count("*").cast("int").alias("code")).select(
-            F.lit(None).cast("string").alias("value"), "code")
-        tables[c] = ranked.unionByName(null_code)
-    return tables
-
-
-def apply_codes(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Replace each column by its code; values missing from a table (unseen) get the null code."""
+    stacked = reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    values = stacked.where(F.col("value").isNotNull()).distinct()
+    ranked = row_ranks(values, ["column"], "value", []).select(
+        "column", "value", (F.col("rank") - 1).cast("int").alias("code"))
+    null_codes = ranked.groupBy("column").agg(F.count("*").cast("int").alias("code")).select(
+        "column", F.lit(None).cast("string").alias("value"), "code")
+    # Columns without any non-null value still get a null code of 0.
+    spark = df.sparkSession
+    every = spark.createDataFrame([(c,) for c in columns], "column string")
+    missing = every.join(null_codes, "column", "left_anti").select(
+        "column", F.lit(None).cast("string").alias("value"), F.lit(0).alias("code"))
+    return ranked.unionByName(null_codes).unionByName(missing)
+
+
+def apply_codes(df: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each column by its code; values missing from the table (unseen) get the null code."""
     out = df
-    for c, table in tables.items():
-        unknown = table.where(F.col("value").isNull()).select(F.col("code").alias(f"_unk_{c}"))
-        known = table.where(F.col("value").isNotNull()).select(
+    for c in columns:
+        mine = table.where(F.col("column") == c)
+        unknown = mine.where(F.col("value").isNull()).select(F.col("code").alias(f"_unk_{c}"))
+        known = mine.where(F.col("value").isNotNull()).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         out = (out.withColumn(f"_v_{c}", F.col(c).cast("string"))
                .transform(lambda d: join_lookup(d, known, f"_v_{c}", "left"))
@@ -44,4 +54,4 @@ def apply_codes(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
 
 def label_encode(df: DataFrame, columns: list[str]) -> DataFrame:
     """Codes fitted on ``df`` itself and applied to it."""
-    return apply_codes(df, code_tables(df, columns))
+    return apply_codes(df, code_table(df, columns), columns)
