@@ -258,3 +258,41 @@ EVENT_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY event_time, event_id) AS INTEGER) AS pos, *
 FROM {UNIQUE_EVENTS_SQL} ORDER BY event_time, event_id LIMIT 5
 """
+
+
+def category_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level category: sessions that viewed it, and how many of those also carted or bought in it.
+
+    Sessions are first reduced to one row per (session, category) with three
+    flags, so a long session costs one row per category it touched.
+    """
+    ev = unique_events(shop_events(spark, data_dir), ["user_session", "event_type", "category_code"])
+    touched = (ev.where(F.col("user_session").isNotNull() & F.col("category_code").isNotNull())
+               .groupBy("user_session", category_level("category_code", 0).alias("level1"))
+               .agg(F.max((F.col("event_type") == "view").cast("int")).alias("_viewed"),
+                    F.max((F.col("event_type") == "cart").cast("int")).alias("_carted"),
+                    F.max((F.col("event_type") == "purchase").cast("int")).alias("_bought")))
+    viewed = F.col("_viewed") == 1
+    return (touched.groupBy("level1")
+            .agg(F.count_if(viewed).alias("viewing_sessions"),
+                 F.count_if(viewed & (F.col("_carted") == 1)).alias("carting_sessions"),
+                 F.count_if(viewed & (F.col("_bought") == 1)).alias("buying_sessions"))
+            .withColumn("cart_reach_rate", F.try_divide(F.col("carting_sessions").cast("double"),
+                                                        F.col("viewing_sessions")))
+            .withColumn("purchase_reach_rate", F.try_divide(F.col("buying_sessions").cast("double"),
+                                                            F.col("viewing_sessions"))))
+
+
+CATEGORY_SESSION_FUNNEL_SQL = f"""
+WITH s AS (SELECT user_session, split_part(category_code, '.', 1) AS level1,
+                  max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+                  max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+                  max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+           FROM {UNIQUE_EVENTS_SQL} WHERE user_session IS NOT NULL AND category_code IS NOT NULL GROUP BY 1, 2)
+SELECT level1, count(*) FILTER (WHERE v = 1) AS viewing_sessions,
+       count(*) FILTER (WHERE v = 1 AND c = 1) AS carting_sessions,
+       count(*) FILTER (WHERE v = 1 AND p = 1) AS buying_sessions,
+       (count(*) FILTER (WHERE v = 1 AND c = 1))::DOUBLE / nullif(count(*) FILTER (WHERE v = 1), 0) AS cart_reach_rate,
+       (count(*) FILTER (WHERE v = 1 AND p = 1))::DOUBLE / nullif(count(*) FILTER (WHERE v = 1), 0) AS purchase_reach_rate
+FROM s GROUP BY level1
+"""
