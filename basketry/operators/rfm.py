@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import days_before, exact_money, timestamp_literal
 from basketry.functions.rfm import recency_score, rfm_code, rfm_label, value_score
 from basketry.operators.ranking import exact_quantiles
+from basketry.session import checkpoint_dir
 
 METRICS = ["Recency", "Frequency", "Monetary"]
 QUARTILE_PROBS = [0.25, 0.5, 0.75]
@@ -99,10 +100,21 @@ def score_users(metrics: DataFrame, quartiles: DataFrame) -> DataFrame:
         rfm_label(score).alias("RFM_label"))
 
 
+def segment_users(metrics: DataFrame, exact: bool = True) -> DataFrame:
+    """Score users against the quartiles of the same metrics.
+
+    With exact quartiles the metrics are read twice (quartiles, then scoring),
+    so they are first checkpointed: one row per user, computed once.
+    """
+    if exact:
+        checkpoint_dir(metrics.sparkSession)
+        metrics = metrics.checkpoint(eager=True)
+    return score_users(metrics, rfm_quartiles(metrics, exact=exact))
+
+
 def rfm_segments(events: DataFrame, as_of: dt.datetime | str, exact: bool = True) -> DataFrame:
     """Events (one row per event id) to scored users, as of ``as_of``."""
-    metrics = rfm_metrics(session_orders(events, as_of), as_of)
-    return score_users(metrics, rfm_quartiles(metrics, exact=exact))
+    return segment_users(rfm_metrics(session_orders(events, as_of), as_of), exact=exact)
 
 
 def segment_profile(segments: DataFrame) -> DataFrame:

@@ -45,14 +45,12 @@ def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying user scored by the exact quartiles and named by segment."""
-    metrics = rfm_metrics(spark, data_dir)
-    return rfm.score_users(metrics, rfm.rfm_quartiles(metrics, exact=True))
+    return rfm.segment_users(rfm_metrics(spark, data_dir), exact=True)
 
 
 def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments scored against approximate quartiles, for very large user counts."""
-    metrics = rfm_metrics(spark, data_dir)
-    return rfm.score_users(metrics, rfm.rfm_quartiles(metrics, exact=False))
+    return rfm.segment_users(rfm_metrics(spark, data_dir), exact=False)
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
