@@ -11,8 +11,22 @@ from pyspark.sql import functions as F
 WORD_PATTERN = "[^\x20\x09-\x0D]+"
 
 
+# Rows of a text table that Python workers receive at a time.
+TEXTS_PER_BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(table: DataFrame) -> None:
+    """Lower the session's Arrow batch size to TEXTS_PER_BATCH, so that workers hold few texts at once."""
+    conf = table.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    bound_batches(table)
+    return table
 
 
 def id_fold(doc_id: Column, folds: int) -> Column:

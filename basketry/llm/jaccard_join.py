@@ -13,6 +13,7 @@ needed.
 
 from __future__ import annotations
 
+import zlib
 from math import comb
 
 import numpy as np
@@ -20,8 +21,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType
 
-from basketry.llm.common import read_table
+from basketry.llm.common import bound_batches, read_table
 from basketry.llm.components import connected_components
 from basketry.llm.shingles import WordHashes, shingle_hashes
 from basketry.sources.sinks import write_table
@@ -30,6 +32,7 @@ SIMILARITY = (3, 4)  # as a fraction: at least 75 of 100
 CELLS = 1 << 22
 SLICES = 64
 TOKEN_BYTES = 6
+PARITY_BITS = 2048
 # Pairs of a set's first shingles grow with the square of its size: beyond this size they always cost more than lists.
 LARGEST_SMALL_SET = 256
 
@@ -54,11 +57,11 @@ def frequency_levels(documents: DataFrame) -> np.ndarray:
                 cells[shingle_hashes(text, hashes) & np.uint64(CELLS - 1)] += 1
         for k, part in enumerate(np.split(cells, SLICES)):
             if part.any():
-                yield pd.DataFrame({"slice": [k], "cells": [part.tobytes()]})
+                yield pd.DataFrame({"slice": [k], "cells": [zlib.compress(part.astype(np.int64).tobytes(), 1)]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in frame["cells"])
-        return pd.DataFrame({"slice": frame["slice"][:1], "cells": [total.tobytes()]})
+        total = sum(np.frombuffer(zlib.decompress(x), np.int64) for x in frame["cells"])
+        return pd.DataFrame({"slice": frame["slice"][:1], "cells": [zlib.compress(total.tobytes(), 1)]})
 
     parts = documents.select("text").mapInPandas(count, "slice int, cells binary")
     # Sums of sums: no task adds up more than about a thousand tables.
@@ -66,7 +69,7 @@ def frequency_levels(documents: DataFrame) -> np.ndarray:
     sums = spread.groupBy("slice", "g").applyInPandas(lambda f: add(f), "slice int, cells binary")
     totals = np.zeros((SLICES, CELLS // SLICES), np.int64)
     for row in sums.toLocalIterator():
-        totals[row["slice"]] += np.frombuffer(row["cells"], np.int64)
+        totals[row["slice"]] += np.frombuffer(zlib.decompress(row["cells"]), np.int64)
     cells = totals.ravel()
     usual = np.median(cells)
     excess = cells - usual
@@ -74,10 +77,11 @@ def frequency_levels(documents: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``(doc_id, n, k1, k2, common, tokens)``: the shingle set of each document, rare shingles first.
+    """``(doc_id, n, k1, k2, common, parity, tokens)``: the shingle set of each document, rare shingles first.
 
     ``k1, k2`` identify the set, ``tokens`` packs its hashes, and ``common`` estimates how long the inverted lists of
-    its first shingles are.
+    its first shingles are. ``parity`` has a bit for each of PARITY_BITS hash cells, set if an odd number of shingles
+    fell there: where two sets' bits differ, so do the sets.
     """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
@@ -93,12 +97,13 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
                 key = xxhash.xxh3_128_digest(found.tobytes())
                 rows.append((doc_id, n, int.from_bytes(key[:8], "little", signed=True),
                              int.from_bytes(key[8:], "little", signed=True), float(np.exp2(first[first > 0]).sum()),
+                             np.packbits(np.bincount(found & np.uint64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes(),
                              ordered.view(np.uint8).reshape(n, 8)[:, :TOKEN_BYTES].tobytes()))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "k1", "k2", "common", "tokens"])
+            out = pd.DataFrame(rows, columns=["doc_id", "n", "k1", "k2", "common", "parity", "tokens"])
             yield out.astype({"doc_id": "Int64"})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sets, "doc_id long, n long, k1 long, k2 long, common double, tokens binary")
+        sets, "doc_id long, n long, k1 long, k2 long, common double, parity binary, tokens binary")
 
 
 def unpacked(tokens: bytes) -> np.ndarray:
@@ -159,29 +164,50 @@ def may_link(a: str, b: str) -> str:
             f"least({a}.rest, {b}.rest) * {sum(SIMILARITY)} >= {SIMILARITY[0]} * {both}")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets are similar enough, by comparing the whole sets."""
-    pairs = write_table(pairs.distinct(), "candidate_pairs")
-    # A bitmap of fixed size says which documents the pairs may need, so the other sets aren't moved.
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    words = needed.groupBy((bit / 63).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(pmod(xxhash64(doc_id), 16777216), 63) as int))")).alias("bits"))
-    near = (sets.join(F.broadcast(words), (bit / 63).cast("int") == F.col("word"))
-            .where("shiftright(bits, cast(pmod(pmod(xxhash64(doc_id), 16777216), 63) as int)) & 1 = 1").select("doc_id", "tokens"))
+def sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that ``pairs`` (a, b) may need.
+
+    A bitmap of fixed size says which these are, so most other sets aren't moved. It lets a few more through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    word, bit = F.floor(place / 63).cast("int"), F.pmod(place, F.lit(63)).cast("int")
+    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(word.alias("word"), bit.alias("bit"))
+    words = needed.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return sets.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word").where("shiftright(bits, bit) & 1 = 1")
+
+
+@F.pandas_udf(LongType())
+def differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
+    if not len(x):
+        return pd.Series([], dtype="int64")
+    bits = np.frombuffer(b"".join(x), np.uint8) ^ np.frombuffer(b"".join(y), np.uint8)
+    return pd.Series(np.bitwise_count(bits).reshape(len(x), -1).sum(1, dtype=np.int64))
+
 
-    @F.pandas_udf("boolean")
-    def similar(x: pd.Series, y: pd.Series) -> pd.Series:
-        def test(p, q):
-            p, q = unpacked(p), unpacked(q)
-            common = len(np.intersect1d(p, q, assume_unique=True))
-            return SIMILARITY[1] * common >= SIMILARITY[0] * (len(p) + len(q) - common)
+@F.pandas_udf(BooleanType())
+def similar(x: pd.Series, y: pd.Series) -> pd.Series:
+    def test(p, q):
+        p, q = unpacked(p), unpacked(q)
+        common = len(np.intersect1d(p, q, assume_unique=True))
+        return SIMILARITY[1] * common >= SIMILARITY[0] * (len(p) + len(q) - common)
 
-        return pd.Series([test(p, q) for p, q in zip(x, y, strict=True)], dtype=bool)
+    return pd.Series([test(p, q) for p, q in zip(x, y, strict=True)], dtype=bool)
 
-    return (pairs.join(near.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(near.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b")
-            .where(similar("x", "y")).select("a", "b"))
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets are similar enough.
+
+    Pairs whose parities already differ too much are dropped first, so whole sets are compared for close pairs only.
+    """
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        near = sets_of(pairs, sets)
+        return (pairs.join(near.select(F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col(column).alias("x")), "a")
+                .join(near.select(F.col("doc_id").alias("b"), "n", F.col(column).alias("y")), "b"))
+
+    pairs = write_table(pairs.distinct(), "candidate_pairs")
+    most = F.expr(f"(m + n) * {SIMILARITY[1] - SIMILARITY[0]} / {sum(SIMILARITY)}")
+    close = write_table(joined(pairs, "parity").where(differing_bits("x", "y") <= most).select("a", "b").distinct(), "close_pairs")
+    return joined(close, "tokens").where(similar("x", "y")).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -191,6 +217,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     the smallest id that links lead to. Texts without words have no shingles and link with nothing. Rows that repeat an
     id are treated like any others; a null id gets a null group unless an equal text has an id.
     """
+    bound_batches(documents)
     sets = write_table(shingle_sets(documents, frequency_levels(documents)), "shingle_sets")
     equal = sets.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     members = sets.select("doc_id", "n", "k1", "k2").join(equal.where("copies > 1"), ["k1", "k2"], "left").select(

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import hashed_share, id_fold, read_table
+from basketry.llm.common import bound_batches, hashed_share, id_fold, read_table
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
@@ -112,6 +112,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 2000, sh
     averaged. A tenth of those texts is kept out to fit the temperature. Rows with null text or language, and texts
     without letters, teach nothing. Without any usable row the model has no languages.
     """
+    bound_batches(labelled)
     usable = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sizes)

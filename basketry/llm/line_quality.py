@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from basketry.llm.common import read_table
+from basketry.llm.common import bound_batches, read_table
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -92,6 +92,7 @@ def line_report(texts: pd.Series) -> pd.DataFrame:
 
 def clean_lines(documents: DataFrame) -> DataFrame:
     """The documents that are kept, with failing lines removed from ``text``; other columns stay as they are."""
+    bound_batches(documents)
     report = documents.select(*[F.col(c) for c in documents.columns], line_report.asNondeterministic()("text").alias("_line_report"))
     return report.where("_line_report.kept").withColumn("text", F.col("_line_report.clean_text")).drop("_line_report")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from basketry.llm.common import read_table
+from basketry.llm.common import bound_batches, read_table
 from basketry.sources.sinks import write_table
 
 SEQUENCE = 2048
@@ -136,6 +136,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, most_open: int = 1024, sequenc
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document goes; ``tokenizer`` defaults to the vocabulary in ``$TOKENIZER_DIR``."""
+    bound_batches(documents)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = write_table(token_pieces(documents, path), "token_pieces")
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

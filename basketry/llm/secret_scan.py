@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from basketry.llm.common import read_table
+from basketry.llm.common import bound_batches, read_table
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -159,6 +159,7 @@ def redacted(texts: pd.Series) -> pd.Series:
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with secrets replaced in ``text`` and ``n_chars`` brought up to date; other columns stay."""
+    bound_batches(documents)
     changed = documents.withColumn("text", redacted.asNondeterministic()("text"))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else changed
 

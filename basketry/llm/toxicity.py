@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from basketry.llm.common import hashed_share, id_fold, read_table
+from basketry.llm.common import bound_batches, hashed_share, id_fold, read_table
 
 TOXIC_FROM = 0.7
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -91,6 +91,7 @@ def train_toxicity_model(labelled: DataFrame, most_texts: int = 20_000) -> Toxic
     The fit is one task's work over that bounded sample. Null texts or labels teach nothing; without labelled rows, or
     with only one class, every text gets that class (toxic-free by default).
     """
+    bound_batches(labelled)
     usable = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
     share = min(1.0, most_texts / max(1, usable.count()))
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import read_table
+from basketry.llm.common import bound_batches, read_table
 from basketry.session import output_path
 from basketry.sources.sinks import write_table
 
@@ -218,6 +218,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     Of pages with the same payload, those with the smallest ``page_id`` are responses and the others revisit them; null
     ids come after all others. Null texts are empty payloads.
     """
+    bound_batches(pages)
     payload = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("key"))
     first = keyed.groupBy("key").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
