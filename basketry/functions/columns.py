@@ -51,9 +51,10 @@ def timestamp_literal(value: dt.datetime | str) -> Column:
 
 
 def days_before(ts: str | Column, as_of: dt.datetime | str) -> Column:
-    """Fractional days from ``ts`` to ``as_of`` (microsecond difference / one day)."""
+    """Fractional days from ``ts`` to ``as_of`` (microsecond difference / one day), whatever the session's time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", col, timestamp_literal(as_of)) / F.lit(MICROS_PER_DAY)
+    seconds = (timestamp_literal(as_of) - col).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint") / F.lit(MICROS_PER_DAY)
 
 
 def exact_money(price: str | Column = "price") -> Column:
@@ -65,7 +66,3 @@ def exact_money(price: str | Column = "price") -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """100 x part / whole as double; null when ``whole`` is 0."""
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
-
-
-def ratio(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("double"), whole.cast("double"))

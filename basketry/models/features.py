@@ -2,8 +2,10 @@
 
 String and weekday columns are categorical: each gets a ``StringIndexer``
 (values in code-point order, nulls and unseen values in one extra "unknown"
-level). Tree learners read the indices as categorical features; the linear
-model one-hot encodes them. Numeric columns pass through.
+level). The linear model one-hot encodes them. For tree learners each level
+becomes its rank by purchase share on the rows that the trees are fitted on, so
+one cut separates likely from unlikely levels; this holds for few and many rows
+alike. Numeric columns pass through.
 """
 
 from __future__ import annotations
@@ -11,8 +13,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BASE_CATEGORICAL = ["brand", "event_weekday", "category_code_level1", "category_code_level2"]
 NUMERIC = ["price", "activity_count"]
@@ -44,34 +47,29 @@ def fit_indexers(df: DataFrame, spec: FeatureSpec) -> PipelineModel:
     return Pipeline(stages=indexers(spec)).fit(df)
 
 
-def category_bins(index_model: PipelineModel, spec: FeatureSpec | None = None,
-                  ordinal: tuple[str, ...] = ()) -> int:
-    """``maxBins`` large enough for the widest categorical column (its levels plus unknown)."""
-    names = spec.categorical if spec is not None else [None] * len(index_model.stages)
-    return max([32] + [len(stage.labels) + 1 for name, stage in zip(names, index_model.stages)
-                       if name not in ordinal])
+def category_bins(index_model: PipelineModel) -> int:
+    """``maxBins`` that keeps every level of the widest categorical column apart (its levels plus unknown)."""
+    return max([32] + [len(stage.labels) + 2 for stage in index_model.stages])
 
 
-def ordinal_columns(index_model: PipelineModel, spec: FeatureSpec, training_rows: int) -> tuple[str, ...]:
-    """Categorical columns with more levels than the smallest training set has rows.
+def purchase_share_ranks(rows: DataFrame, spec: FeatureSpec) -> list:
+    """Stages that add ``<col>_rank``: the level's rank by mean ``label`` in ``rows``, then by value; unknown ranks last.
 
-    MLlib's trees bin at most one category per training row, so such a column
-    cannot be split as categorical; it is passed to the trees as its ordinal
-    code instead (code order is the values' code-point order).
+    The vocabularies come from the shop's catalogue, so their levels fit on the driver, as the indexers' do.
     """
-    return tuple(c for c, stage in zip(spec.categorical, index_model.stages)
-                 if len(stage.labels) + 1 > training_rows)
-
-
-def as_ordinal(indexed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Drop the nominal metadata of ``<col>_idx`` so learners read it as a number."""
-    for c in columns:
-        indexed = indexed.withMetadata(f"{c}_idx", {})
-    return indexed
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in spec.categorical]))
+    shares = (rows.select("label", stacked.alias("x")).where("x.value is not null").groupBy("x.column", "x.value")
+              .agg(F.avg("label").alias("share")).collect())
+    ordered = [[r["value"] for r in sorted(shares, key=lambda r: (r["share"], r["value"])) if r["column"] == c] for c in spec.categorical]
+    ranker = StringIndexerModel.from_arrays_of_labels(
+        ordered, inputCols=list(spec.categorical), outputCols=[f"{c}_level" for c in spec.categorical], handleInvalid="keep")
+    # Adding zero sheds the column's nominal description, so the trees read a number.
+    plain = ", ".join(f"{c}_level + 0D AS {c}_rank" for c in spec.categorical)
+    return [ranker, SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__")]
 
 
 def tree_assembler(spec: FeatureSpec) -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"{c}_idx" for c in spec.categorical] + list(spec.numeric),
+    return VectorAssembler(inputCols=[f"{c}_rank" for c in spec.categorical] + list(spec.numeric),
                            outputCol="features", handleInvalid="keep")
 
 

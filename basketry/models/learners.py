@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.models.features import FeatureSpec, linear_stages, tree_assembler
+from basketry.models.features import FeatureSpec, linear_stages, purchase_share_ranks, tree_assembler
 
 BASE_LEARNERS = ["gbm", "random_forest", "logistic"]
 SEED = 5
@@ -45,7 +45,8 @@ def make_learner(name: str, spec: FeatureSpec, max_bins: int, label: str = "labe
 
 def fit(name: str, indexed: DataFrame, spec: FeatureSpec, max_bins: int) -> PipelineModel:
     """Fit one learner on rows that already carry ``<col>_idx`` indices and a double ``label``."""
-    return Pipeline(stages=make_learner(name, spec, max_bins)).fit(indexed)
+    ranks = [] if name == "logistic" else purchase_share_ranks(indexed, spec)
+    return Pipeline(stages=[*ranks, *make_learner(name, spec, max_bins)]).fit(indexed)
 
 
 def class1_probability(scored: DataFrame) -> DataFrame:
@@ -54,17 +55,7 @@ def class1_probability(scored: DataFrame) -> DataFrame:
             .drop("features", "rawPrediction", "probability", "prediction"))
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def sized_for_fitting(df: DataFrame) -> DataFrame:
-    """About a million feature rows per partition: every fit makes dozens of passes
-    over its input, and each pass costs one task per partition."""
-    rows = df.count()
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    current = df.rdd.getNumPartitions()
-    if current > wanted:
-        return df.coalesce(wanted)
-    if current < wanted:
-        return df.repartition(wanted)
-    return df
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """At least one partition per core: every fit makes dozens of passes over its input."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -52,7 +52,7 @@ def _auc_from_counts(cum: DataFrame, groups: list[str]) -> DataFrame:
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_wins")
     ).select(*groups, "positives", "negatives",
              F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                    F.col("_wins") / (F.col("positives") * F.col("negatives"))).alias("auc"))
+                    F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"))
 
 
 def auc(scored: DataFrame, groups: list[str], label: str = "label", score: str = "score") -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import days_before, exact_money, timestamp_literal
@@ -117,11 +117,19 @@ def rfm_segments(events: DataFrame, as_of: dt.datetime | str, exact: bool = True
     return segment_users(rfm_metrics(session_orders(events, as_of), as_of), exact=exact)
 
 
+def _tenths(total: Column, divisor: Column) -> Column:
+    """``total / divisor`` of two whole numbers, rounded to a whole number with exact halves to even, over ten."""
+    whole = F.call_function("div", total, divisor)
+    twice = 2 * F.pmod(total, divisor)
+    up = (twice > divisor) | ((twice == divisor) & (whole % 2 == 1))
+    return (whole + up.cast("int")) / F.lit(10.0)
+
+
 def segment_profile(segments: DataFrame) -> DataFrame:
     """Per segment: mean Recency, Frequency and Monetary (one decimal, half to even) and user count."""
     return segments.groupBy("RFM_label").agg(
         F.bround(F.avg("Recency"), 1).alias("RecencyMean"),
-        # Frequency and spend are averaged as decimals so exact halves round to even.
-        F.bround(F.avg(F.col("Frequency").cast("decimal(20,0)")), 1).cast("double").alias("FrequencyMean"),
-        F.bround(F.avg(exact_money("Monetary")), 1).cast("double").alias("MonetaryMean"),
+        # Frequency and spend are averaged as whole numbers, so nothing is rounded before the last step.
+        _tenths(F.sum(F.col("Frequency").cast("bigint")) * 10, F.count("Frequency")).alias("FrequencyMean"),
+        _tenths(F.sum((exact_money("Monetary") * 100).cast("bigint")), F.count("Monetary") * 10).alias("MonetaryMean"),
         F.count("*").alias("Count"))

@@ -4,42 +4,20 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.explore import ranked_top
 
 
-def _misra_gries_reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, k: int, epsilon: float = 0.0005) -> DataFrame:
     """Approximate top-``k`` values of ``key`` with counts.
 
-    Each partition folds its Arrow batches into a Misra-Gries summary of at most
-    ``1/epsilon`` counters, so task memory is fixed whatever the number of
-    distinct values. Summaries are merged by adding counters. Every estimate
-    undercounts its value by at most ``epsilon * N`` (N = rows), which bounds
-    both the reported counts and which values can be missed.
+    Every task keeps a frequent-items sketch of a few times ``1/epsilon``
+    counters, whatever the number of distinct values, and the sketches are
+    merged. An estimate is off by at most about ``epsilon * N`` (N = rows).
     """
-    capacity = int(math.ceil(1.0 / epsilon))
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[key].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _misra_gries_reduce(summary, capacity)
-        yield pd.DataFrame({key: summary.index.astype(object), "events": summary.values.astype("int64")})
-
-    schema = f"{key} string, events long"
-    partial = df.select(key).mapInPandas(summarize, schema)
-    merged = partial.groupBy(key).agg(F.sum("events").cast("long").alias("events"))
-    return ranked_top(merged, key, "events", k)
+    tracked = max(k, math.ceil(4 / epsilon))
+    top = df.where(F.col(key).isNotNull()).select(F.expr(f"approx_top_k(`{key}`, {k}, {tracked})").alias("top"))
+    found = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(key), F.col("t.count").cast("long").alias("events"))
+    return ranked_top(found, key, "events", k)

@@ -1,7 +1,7 @@
 """Model jobs: the stacked purchase-model suite, its ablation, and the boosted classifier.
 
-Fitting is the expensive part, so a session keeps what it fitted per data
-folder: the split table, the prepared (indexed, persisted) training and test
+Fitting is the expensive part, so a session keeps what it fitted per version
+of the events table: the split table, the prepared (indexed, persisted) training and test
 rows, every learner's scores and the boosted model. Jobs that only read
 results (cross-validated AUC, single-model scores) reuse them.
 """
@@ -12,12 +12,12 @@ import os
 import threading
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.models.features import WITH_RFM, WITHOUT_RFM, as_ordinal, fit_indexers
-from basketry.models.learners import BASE_LEARNERS, class1_probability, make_learner, sized_for_fitting
+from basketry.models.features import WITH_RFM, WITHOUT_RFM, category_bins, fit_indexers
+from basketry.models.learners import BASE_LEARNERS, class1_probability, fit, spread_for_fitting
 from basketry.models.stacking import (
     PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
@@ -26,17 +26,21 @@ from basketry.operators.sampling import balanced_sample, train_test_split
 from basketry.plans.carts import BALANCE_SEED, cart_features_base, cart_features_rfm, split_rfm_features
 from basketry.session import output_path
 from basketry.sources.sinks import write_table
+from basketry.sources.tables import shop_events
 
 VARIANTS = {"with_rfm": WITH_RFM, "without_rfm": WITHOUT_RFM}
 BOOSTED_SPLIT_SEED = 0
-BOOSTED_BINS = 256
 
 _lock = threading.Lock()
 _cache: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *parts)
+    """What a fitted result belongs to: the session, the folder and the exact files of its events table."""
+    files = shop_events(spark, data_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return (spark.sparkContext.applicationId, data_dir, tuple(version), *parts)
 
 
 def _memo(key, build):
@@ -154,7 +158,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class BoostedFit:
-    model: PipelineModel      # indexers + assembler + GBT
+    model: PipelineModel      # level ranks + assembler + GBT
     train_rows: int
     test: DataFrame           # test rows with is_purchased, p1, predict
     model_path: str
@@ -168,20 +172,18 @@ def boosted_fit(spark: SparkSession, data_dir: str) -> BoostedFit:
         split = write_table(train_test_split(sample, "event_id", BOOSTED_SPLIT_SEED, 0.75),
                             "boosted_split")
         spec = WITHOUT_RFM
-        # Codes are fitted on the whole balanced sample, before splitting, and the
-        # trees read them as ordered numbers (label-encoded predictors), binned
-        # into at most 256 candidate splits per feature.
+        # The vocabularies of the whole balanced sample set how many levels must stay apart.
         index_model = fit_indexers(split, spec)
         labelled = split.withColumn("label", F.col("is_purchased").cast("double"))
-        train = sized_for_fitting(labelled.where("split = 'train'")).persist()
-        learner = Pipeline(stages=make_learner("boosted", spec, BOOSTED_BINS)).fit(
-            as_ordinal(index_model.transform(train), spec.categorical))
-        model = PipelineModel(stages=[*index_model.stages, *learner.stages])
+        train = spread_for_fitting(labelled.where("split = 'train'")).persist()
+        model = fit("boosted", train, spec, category_bins(index_model))
         path = output_path(spark, "boosted_model")
         model.write().overwrite().save(path)
         test = score_boosted(model, labelled.where("split = 'test'"))
         test = write_table(test, "boosted_test_scores")
-        return BoostedFit(model, train.count(), test, path)
+        train_rows = train.count()
+        train.unpersist()
+        return BoostedFit(model, train_rows, test, path)
     return _memo(_key(spark, data_dir, "boosted"), build)
 
 

@@ -74,3 +74,28 @@ def test_auc_matches_mllib_evaluator(spark, prepared):
     df = test.select(F.col("is_purchased").cast("double").alias("label"), F.col("p1").alias("rawPrediction"))
     theirs = BinaryClassificationEvaluator(numBins=0).evaluate(df)
     assert abs(mine - theirs) < 1e-9
+
+
+def test_levels_are_ranked_alike_at_any_size(spark, planted):
+    from pyspark.ml import Pipeline
+
+    from basketry.models.features import WITH_RFM, purchase_share_ranks
+    for n in (100, 2000):
+        rows = planted.where(F.col("event_id") < n).withColumn("label", F.col("is_purchased").cast("double"))
+        ranked = Pipeline(stages=purchase_share_ranks(rows, WITH_RFM)).fit(rows).transform(rows)
+        levels = ranked.groupBy("brand").agg(F.avg("label").alias("share"), F.min("brand_rank").alias("low"),
+                                             F.max("brand_rank").alias("high")).orderBy("low").collect()
+        assert [r.low for r in levels] == [r.high for r in levels] == [float(i) for i in range(len(levels))]
+        assert [r.share for r in levels] == sorted(r.share for r in levels)
+
+
+def test_results_follow_the_events_table(spark, tmp_path):
+    from basketry.plans.modeling import _key
+    from basketry.sources.tables import EVENTS_SCHEMA
+
+    path = str(tmp_path / "shop_events.parquet")
+    spark.createDataFrame([], EVENTS_SCHEMA).write.parquet(path)
+    before = _key(spark, str(tmp_path), "split")
+    assert _key(spark, str(tmp_path), "split") == before
+    spark.range(1).select(F.col("id").alias("event_id")).write.mode("append").parquet(path)
+    assert _key(spark, str(tmp_path), "split") != before
