@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 WORD_PATTERN = "[^\x20\x09-\x0D]+"
 
 
-# Rows of a text table that Python workers receive at a time.
+# Rows of a text table that Python workers receive at a time, and about how many bytes of them.
 TEXTS_PER_BATCH = 1000
+BYTES_PER_BATCH = "8m"
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def bound_batches(table: DataFrame) -> None:
-    """Lower the session's Arrow batch size to TEXTS_PER_BATCH, so that workers hold few texts at once."""
+    """Lower the session's Arrow batch size, so that workers hold few texts at once, however long these are."""
     conf = table.sparkSession.conf
     if not 0 < int(conf.get(BATCH_SETTING)) <= TEXTS_PER_BATCH:
         conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

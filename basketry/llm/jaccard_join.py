@@ -77,11 +77,12 @@ def frequency_levels(documents: DataFrame) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``(doc_id, n, k1, k2, common, parity, tokens)``: the shingle set of each document, rare shingles first.
+    """``(doc_id, n, k1, k2, common, parity, head)``: what the search needs of each document's shingle set.
 
-    ``k1, k2`` identify the set, ``tokens`` packs its hashes, and ``common`` estimates how long the inverted lists of
-    its first shingles are. ``parity`` has a bit for each of PARITY_BITS hash cells, set if an odd number of shingles
-    fell there: where two sets' bits differ, so do the sets.
+    ``k1, k2`` identify the set. ``head`` packs the hashes of its first shingles, rare ones first, and ``common``
+    estimates how long their inverted lists are. ``parity`` has a bit for each of PARITY_BITS hash cells, set if an odd
+    number of shingles fell there: where two sets' bits differ, so do the sets. Whole sets aren't stored, as few are
+    ever compared.
     """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
@@ -93,17 +94,18 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
                 found = shingle_hashes(text, hashes)
                 n, of = len(found), level[found & np.uint64(CELLS - 1)].astype(np.uint64)
                 ordered = np.sort(of << np.uint64(48) | found >> np.uint64(16))
-                first = ordered[:n - common_least(n) + 1] >> np.uint64(48)
+                head = ordered[:n - common_least(n) + 2]
+                first = head[:n - common_least(n) + 1] >> np.uint64(48)
                 key = xxhash.xxh3_128_digest(found.tobytes())
                 rows.append((doc_id, n, int.from_bytes(key[:8], "little", signed=True),
                              int.from_bytes(key[8:], "little", signed=True), float(np.exp2(first[first > 0]).sum()),
                              np.packbits(np.bincount(found & np.uint64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes(),
-                             ordered.view(np.uint8).reshape(n, 8)[:, :TOKEN_BYTES].tobytes()))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "k1", "k2", "common", "parity", "tokens"])
+                             head.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()))
+            out = pd.DataFrame(rows, columns=["doc_id", "n", "k1", "k2", "common", "parity", "head"])
             yield out.astype({"doc_id": "Int64"})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        sets, "doc_id long, n long, k1 long, k2 long, common double, parity binary, tokens binary")
+        sets, "doc_id long, n long, k1 long, k2 long, common double, parity binary, head binary")
 
 
 def unpacked(tokens: bytes) -> np.ndarray:
@@ -135,9 +137,9 @@ def index_keys(sets: DataFrame, boundary: int) -> DataFrame:
     def keys(frames):
         for frame in frames:
             ids, found, rest = [], [], []
-            for n, tokens in zip(frame["n"], frame["tokens"], strict=True):
+            for n, tokens in zip(frame["n"], frame["head"], strict=True):
                 first = n - common_least(n) + 1
-                head = unpacked(tokens[:(first + 1) * TOKEN_BYTES])
+                head = unpacked(tokens)
                 own, left = [], []
                 if n <= boundary:
                     i, j = np.triu_indices(len(head), 1)
@@ -153,7 +155,7 @@ def index_keys(sets: DataFrame, boundary: int) -> DataFrame:
                 yield pd.DataFrame({"key": np.concatenate(found).view(np.int64), "doc_id": np.repeat(frame["doc_id"].to_numpy(np.int64), ids),
                                     "n": np.repeat(frame["n"].to_numpy(), ids), "rest": np.concatenate(rest)})
 
-    return sets.where("n > 0 and doc_id is not null").select("doc_id", "n", "tokens").mapInPandas(
+    return sets.where("n > 0 and doc_id is not null").select("doc_id", "n", "head").mapInPandas(
         keys, "key long, doc_id long, n int, rest int")
 
 
@@ -164,16 +166,29 @@ def may_link(a: str, b: str) -> str:
             f"least({a}.rest, {b}.rest) * {sum(SIMILARITY)} >= {SIMILARITY[0]} * {both}")
 
 
-def sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows of ``sets`` that ``pairs`` (a, b) may need.
+def rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` (``doc_id``, ...) that ``pairs`` (a, b) may need.
 
-    A bitmap of fixed size says which these are, so most other sets aren't moved. It lets a few more through.
+    A bitmap of fixed size says which these are, so most other rows aren't moved. It lets a few more through.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
     word, bit = F.floor(place / 63).cast("int"), F.pmod(place, F.lit(63)).cast("int")
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(word.alias("word"), bit.alias("bit"))
     words = needed.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    return sets.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word").where("shiftright(bits, bit) & 1 = 1")
+    return (table.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word").where("shiftright(bits, bit) & 1 = 1")
+            .select(table.columns))
+
+
+def whole_sets(documents: DataFrame) -> DataFrame:
+    """``(doc_id, n, hashes)``: the whole shingle set of each of ``documents``."""
+
+    def sets(frames):
+        known = WordHashes()
+        for frame in frames:
+            found = [shingle_hashes(text, known) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(x) for x in found], "hashes": [x.tobytes() for x in found]})
+
+    return documents.mapInPandas(sets, "doc_id long, n long, hashes binary")
 
 
 @F.pandas_udf(LongType())
@@ -187,27 +202,29 @@ def differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
 @F.pandas_udf(BooleanType())
 def similar(x: pd.Series, y: pd.Series) -> pd.Series:
     def test(p, q):
-        p, q = unpacked(p), unpacked(q)
+        p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
         common = len(np.intersect1d(p, q, assume_unique=True))
         return SIMILARITY[1] * common >= SIMILARITY[0] * (len(p) + len(q) - common)
 
     return pd.Series([test(p, q) for p, q in zip(x, y, strict=True)], dtype=bool)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough.
 
-    Pairs whose parities already differ too much are dropped first, so whole sets are compared for close pairs only.
+    Pairs whose parities already differ too much are dropped first, so only the texts of close pairs are read again and
+    compared as whole sets.
     """
-    def joined(pairs: DataFrame, column: str) -> DataFrame:
-        near = sets_of(pairs, sets)
+    def joined(pairs: DataFrame, near: DataFrame, column: str) -> DataFrame:
         return (pairs.join(near.select(F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col(column).alias("x")), "a")
                 .join(near.select(F.col("doc_id").alias("b"), "n", F.col(column).alias("y")), "b"))
 
     pairs = write_table(pairs.distinct(), "candidate_pairs")
     most = F.expr(f"(m + n) * {SIMILARITY[1] - SIMILARITY[0]} / {sum(SIMILARITY)}")
-    close = write_table(joined(pairs, "parity").where(differing_bits("x", "y") <= most).select("a", "b").distinct(), "close_pairs")
-    return joined(close, "tokens").where(similar("x", "y")).select("a", "b")
+    close = write_table(joined(pairs, rows_of(pairs, sets), "parity").where(differing_bits("x", "y") <= most).select("a", "b").distinct(), "close_pairs")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    whole = write_table(whole_sets(rows_of(close, texts)), "compared_sets")
+    return joined(close, whole, "hashes").where(similar("x", "y")).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -221,19 +238,20 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sets = write_table(shingle_sets(documents, frequency_levels(documents)), "shingle_sets")
     equal = sets.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     members = sets.select("doc_id", "n", "k1", "k2").join(equal.where("copies > 1"), ["k1", "k2"], "left").select(
-        "doc_id", "n", F.coalesce("rep", "doc_id").alias("rep"))
+        "doc_id", "n", "k1", "k2", F.coalesce("rep", "doc_id").alias("rep"))
     members = write_table(members, "set_members")
-    copies = members.where("doc_id != rep").select("doc_id").distinct()
+    # Of equal sets only one is indexed.
+    single = sets.join(members.where("doc_id != rep").select("doc_id", "k1", "k2"), ["doc_id", "k1", "k2"], "left_anti")
 
-    keys = index_keys(sets, small_set_boundary(sets))
+    keys = index_keys(single, small_set_boundary(single))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    lists = write_table(keys.join(shared, "key", "left_semi").join(copies, "doc_id", "left_anti"), "inverted_lists")
+    lists = write_table(keys.join(shared, "key", "left_semi"), "inverted_lists")
 
     # First every member of a list with its leader, the one whose hash is smallest.
     leaders = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "n", "rest")).alias("l")).select("key", "l.doc_id", "l.n", "l.rest")
     first = (lists.alias("m").join(leaders.alias("l"), "key").where("m.doc_id != l.doc_id").where(may_link("m", "l"))
              .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
-    links = write_table(verified(first, sets), "links")
+    links = write_table(verified(first, sets, documents), "links")
     groups = connected_components(links)
 
     # Then what is not in the largest group of its list, with all of the list that is in another group.
@@ -245,7 +263,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     rest = (outside.alias("m").join(grouped.alias("l"), "key").where("m.component != l.component").where(may_link("m", "l"))
             .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
     rest = rest.distinct().join(first.distinct(), ["a", "b"], "left_anti")
-    more = write_table(verified(rest, sets), "links")
+    more = write_table(verified(rest, sets, documents), "links")
     groups = connected_components(links.union(more)).withColumnRenamed("node", "rep")
     return members.join(groups, "rep", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep").alias("component_id"))
