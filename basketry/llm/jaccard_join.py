@@ -6,8 +6,8 @@ therefore indexed under every pair of their first shingles, which few unrelated
 shingles, whose inverted lists are scanned; the boundary is the size at which the two together cost least.
 
 Groups of thousands of similar texts are never expanded into all pairs. Equal sets are represented by one document. Of
-each list, all members are first compared with one leader; after that, only pairs that are still in different groups
-are. Every link between different groups is thus found, and every link that would join what is joined already is not
+each list, all members are first compared with one leader, or with several where many stay apart; after that, only pairs
+that are still in different groups are. Every link between different groups is thus found, and every link that would join what is joined already is not
 needed.
 """
 
@@ -33,6 +33,8 @@ CELLS = 1 << 22
 SLICES = 64
 TOKEN_BYTES = 6
 PARITY_BITS = 2048
+# How many further leaders crowded lists get at a time.
+LEADERS = 8
 # Pairs of a set's first shingles grow with the square of its size: beyond this size they always cost more than lists.
 LARGEST_SMALL_SET = 256
 
@@ -131,7 +133,10 @@ def small_set_boundary(sets: DataFrame) -> int:
 
 
 def index_keys(sets: DataFrame, boundary: int) -> DataFrame:
-    """``(key, doc_id, n, rest)``: what each set is indexed under, and how many shingles follow from there on."""
+    """``(key, doc_id, n, rest)``: what each set is indexed under.
+
+    ``rest`` is how many shingles it can share with a set if those of the key are the first that both have.
+    """
     spread = np.uint64(0xC2B2AE3D27D4EB4F)
 
     def keys(frames):
@@ -144,7 +149,7 @@ def index_keys(sets: DataFrame, boundary: int) -> DataFrame:
                 if n <= boundary:
                     i, j = np.triu_indices(len(head), 1)
                     own.append((head[i] * spread ^ head[j]) * spread | np.uint64(1))
-                    left.append(n - i)
+                    left.append(n - j + 1)
                 if n > boundary * SIMILARITY[0] / SIMILARITY[1]:
                     own.append(head[:first] << np.uint64(1))
                     left.append(n - np.arange(first))
@@ -160,23 +165,28 @@ def index_keys(sets: DataFrame, boundary: int) -> DataFrame:
 
 
 def may_link(a: str, b: str) -> str:
-    """SQL: sets ``a`` and ``b`` are close enough in size, and enough of both follows the shingle they share."""
+    """SQL: sets ``a`` and ``b`` are close enough in size, and can share enough shingles from their key on."""
     both = f"({a}.n + {b}.n)"
     return (f"{a}.n * {SIMILARITY[1]} >= {b}.n * {SIMILARITY[0]} and {b}.n * {SIMILARITY[1]} >= {a}.n * {SIMILARITY[0]} and "
             f"least({a}.rest, {b}.rest) * {sum(SIMILARITY)} >= {SIMILARITY[0]} * {both}")
 
 
-def rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of ``table`` (``doc_id``, ...) that ``pairs`` (a, b) may need.
+def divided(table: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` whose ``doc_id`` may be among ``ids`` (``doc_id``), and those where it surely isn't.
 
-    A bitmap of fixed size says which these are, so most other rows aren't moved. It lets a few more through.
+    A bitmap of fixed size tells them apart without moving ``table``. It lets a few more rows into the first part.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
     word, bit = F.floor(place / 63).cast("int"), F.pmod(place, F.lit(63)).cast("int")
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).select(word.alias("word"), bit.alias("bit"))
-    words = needed.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    return (table.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word").where("shiftright(bits, bit) & 1 = 1")
-            .select(table.columns))
+    words = ids.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    marked = table.withColumns({"word": word, "bit": bit}).join(F.broadcast(words), "word", "left")
+    found = F.expr("coalesce(shiftright(bits, bit) & 1 = 1, false)")
+    return marked.where(found).select(table.columns), marked.where(~found).select(table.columns)
+
+
+def rows_of(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` (``doc_id``, ...) that ``pairs`` (a, b) need, and perhaps a few more."""
+    return divided(table, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))[0]
 
 
 def whole_sets(documents: DataFrame) -> DataFrame:
@@ -227,6 +237,29 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
     return joined(close, whole, "hashes").where(similar("x", "y")).select("a", "b")
 
 
+def pairs_with_leaders(members: DataFrame, lists: DataFrame, seed: int, leaders: int) -> DataFrame:
+    """Pairs (a, b) of each of ``members`` with ``leaders`` members of its list, drawn by hashes that follow from ``seed``."""
+    drawn = [F.min(F.struct(F.xxhash64("doc_id", F.lit(seed + k)), "doc_id", "n", "rest")) for k in range(leaders)]
+    chosen = lists.groupBy("key").agg(F.array(*drawn).alias("l")).select("key", F.explode("l").alias("l")).select(
+        "key", "l.doc_id", "l.n", "l.rest")
+    return (members.alias("m").join(chosen.alias("l"), "key").where("m.doc_id != l.doc_id").where(may_link("m", "l"))
+            .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
+
+
+def group_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``lists`` whose members are in several groups.
+
+    Adds each member's ``component`` by ``links``, the list's largest one, ``main``, the number of ``members`` and how
+    many are ``outside`` the largest.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    grouped = write_table(lists.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "grouped_lists")
+    sizes = grouped.groupBy("key", "component").count().groupBy("key").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("members")).where("members > most.count")
+    return write_table(grouped.join(sizes.select("key", F.col("most.component").alias("main"), "members",
+                                                 (F.col("members") - F.col("most.count")).alias("outside")), "key"), "open_lists")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``documents`` (``doc_id``, ``text``).
 
@@ -241,28 +274,31 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n", "k1", "k2", F.coalesce("rep", "doc_id").alias("rep"))
     members = write_table(members, "set_members")
     # Of equal sets only one is indexed.
-    single = sets.join(members.where("doc_id != rep").select("doc_id", "k1", "k2"), ["doc_id", "k1", "k2"], "left_anti")
+    copies = members.where("doc_id != rep").select("doc_id", "k1", "k2")
+    doubtful, single = divided(sets, copies)
+    single = single.union(doubtful.join(copies, ["doc_id", "k1", "k2"], "left_anti").select(sets.columns))
 
     keys = index_keys(single, small_set_boundary(single))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     lists = write_table(keys.join(shared, "key", "left_semi"), "inverted_lists")
 
     # First every member of a list with its leader, the one whose hash is smallest.
-    leaders = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "n", "rest")).alias("l")).select("key", "l.doc_id", "l.n", "l.rest")
-    first = (lists.alias("m").join(leaders.alias("l"), "key").where("m.doc_id != l.doc_id").where(may_link("m", "l"))
-             .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
-    links = write_table(verified(first, sets, documents), "links")
-    groups = connected_components(links)
+    links = write_table(verified(pairs_with_leaders(lists, lists, 0, 1), sets, documents), "links")
+    # Near copies of one text may be too far from that leader, but close to others: crowded lists get more leaders, as
+    # long as these at least halve what is left to compare.
+    left, before, seed = group_lists(lists, links), None, 1
+    while True:
+        crowded = left.where(F.col("outside") > LEADERS)
+        work = crowded.where("component != main").agg(F.sum("members")).first()[0] or 0
+        if not work or before is not None and work * 2 > before:
+            break
+        more = verified(pairs_with_leaders(crowded.where("component != main"), crowded, seed, LEADERS), sets, documents)
+        links = write_table(links.union(more), "links")
+        left, before, seed = group_lists(lists, links), work, seed + LEADERS
 
     # Then what is not in the largest group of its list, with all of the list that is in another group.
-    grouped = write_table(lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")), "grouped_lists")
-    main = grouped.groupBy("key", "component").count().groupBy("key").agg(
-        F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    outside = grouped.join(main, "key").where("component != main.component")
-    rest = (outside.alias("m").join(grouped.alias("l"), "key").where("m.component != l.component").where(may_link("m", "l"))
-            .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
-    rest = rest.distinct().join(first.distinct(), ["a", "b"], "left_anti")
+    rest = (left.where("component != main").alias("m").join(left.alias("l"), "key").where("m.component != l.component")
+            .where(may_link("m", "l")).select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
     more = write_table(verified(rest, sets, documents), "links")
     groups = connected_components(links.union(more)).withColumnRenamed("node", "rep")
     return members.join(groups, "rep", "left").select(
