@@ -52,9 +52,14 @@ def label_carts(events: DataFrame) -> DataFrame:
                          "first.user_id", "first.price", F.col("is_purchased").cast("int"))
 
 
+def _is_complete(events: DataFrame) -> Column:
+    """The flag ``complete`` where events carry it in place of some columns, or else a test of all columns."""
+    return F.col("complete") if "complete" in events.columns else all_present([c for c in EVENT_COLUMNS if c in events.columns])
+
+
 def engaged_users(events: DataFrame) -> DataFrame:
     """Users whose first cart-or-purchase event has no null column (one row per user)."""
-    complete = all_present([c for c in EVENT_COLUMNS if c in events.columns])
+    complete = _is_complete(events)
     firsts = (events.where(F.col("event_type").isin(*CART_TYPES))
               .groupBy("user_id")
               .agg(F.min(F.struct(F.col("event_time"), F.col("event_id"), complete.alias("complete")))
@@ -105,34 +110,36 @@ def _feature_columns(groups: DataFrame, activity: DataFrame) -> DataFrame:
                     F.col("is_purchased").cast("int").alias("is_purchased")))
 
 
-def cart_features_rfm(events: DataFrame, segments: DataFrame) -> DataFrame:
+def cart_features_rfm(events: DataFrame, segments: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Cart features with session activity of engaged users and the shopper's RFM segment.
 
     Groups whose first cart event has a null column are dropped after
     labelling. ``segments`` has one row per user with ``RFM_label``; users
-    without one get null. The RFM segment and ``activity_count`` both include
+    without one get null. ``activity`` is counted from ``events`` unless it is given. The RFM segment and ``activity_count`` both include
     the purchase being predicted (label leakage, kept for comparability).
     """
     # Only the columns the features use, plus a completeness flag, travel through
     # the shuffle of the cart groups.
-    flagged = events.withColumn("_complete", all_present([c for c in EVENT_COLUMNS if c in events.columns]))
+    flagged = events.withColumn("_complete", _is_complete(events))
     groups = cart_groups(flagged, FIRST_CART_COLUMNS + ["_complete"])
     groups = groups.where(F.col("first._complete"))
-    activity = session_activity(events, engaged_users(events))
+    if activity is None:
+        activity = session_activity(events, engaged_users(events))
     features = _feature_columns(groups, activity)
     return (features.join(segments.select("user_id", "RFM_label"), "user_id", "left")
             .select("event_id", "brand", "price", "event_weekday", "category_code_level1",
                     "category_code_level2", "activity_count", "RFM_label", "is_purchased"))
 
 
-def cart_features_base(complete_events: DataFrame) -> DataFrame:
+def cart_features_base(complete_events: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Cart features over complete events only, without RFM.
 
     Input must already exclude events with any null column; activity counts
-    events of users with any cart or purchase event.
+    events of users with any cart or purchase event, unless ``activity`` is given.
     """
     groups = cart_groups(complete_events, FIRST_CART_COLUMNS)
-    activity = session_activity(complete_events, buying_or_carting_users(complete_events))
+    if activity is None:
+        activity = session_activity(complete_events, buying_or_carting_users(complete_events))
     return _feature_columns(groups, activity).select(
         "event_id", "brand", "price", "event_weekday", "category_code_level1",
         "category_code_level2", "activity_count", "is_purchased")

@@ -134,6 +134,13 @@ def confusion_counts(scored: DataFrame, groups: list[str], label: str = "label",
         F.count_if((p == 1) & (y == 0)).alias("c"), F.count_if((p == 1) & (y == 1)).alias("d"))
 
 
+def counts_of_cells(cells: DataFrame, groups: list[str]) -> DataFrame:
+    """The counts a to d, as ``confusion_counts`` gives them, from a table of the four cells."""
+    return cells.groupBy(*groups).agg(*[
+        F.sum(F.when((F.col("prediction") == p) & (F.col("reference") == y), F.col("freq")).otherwise(0)).alias(name)
+        for name, (p, y) in zip("abcd", CELLS, strict=True)])
+
+
 def confusion_report(counts: DataFrame, groups: list[str]) -> DataFrame:
     """Accuracy with exact interval and tests, kappa and class-wise rates, class 0 positive."""
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")

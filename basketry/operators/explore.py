@@ -7,10 +7,14 @@ keys that are null are skipped, as value counts do.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import category_depth, category_level, event_date, percent
+from basketry.operators.ranking import running_totals
 
 
 def with_total_share(counts: DataFrame, count_col: str, share_col: str = "pct") -> DataFrame:
@@ -124,7 +128,29 @@ def daily_type_counts(events: DataFrame) -> DataFrame:
 
 
 def preview(events: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """The first ``n`` rows by ``order`` with their position 1..n."""
-    top = events.orderBy(*order).limit(n)
+    """The first ``n`` distinct rows by ``order``, which identifies them, with their position 1..n.
+
+    The wanted keys are found first, so whole rows are only fetched for them.
+    """
+    keys = events.select(*[F.col(c).alias(f"_{c}") for c in order]).distinct().orderBy(*[f"_{c}" for c in order]).limit(n)
+    # At most n keys: broadcast.
+    wanted = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order])
+    top = events.join(F.broadcast(keys), wanted, "left_semi").distinct()
     pos = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.select(pos.alias("pos"), *events.columns)
+
+
+def brand_price_bands(events: DataFrame) -> DataFrame:
+    """Events, carts and purchases per brand and quarter of its price range, with each band's lowest and highest price.
+
+    Bands end at the brand's own price quartiles, interpolated between neighbouring prices. A price is at most such a
+    quartile exactly if its first place in the brand's price order (from 0) is at most the quartile's, (n - 1) p, rounded
+    down. So running counts over distinct prices give the band, and no quartile is computed.
+    """
+    prices = events.where(F.col("brand").isNotNull()).groupBy("brand", "price").agg(
+        F.count("*").alias("events"), _type_count("cart").alias("carts"), _type_count("purchase").alias("purchases"))
+    placed = running_totals(prices, ["brand"], "price", {"events": F.col("events")})
+    beyond = [(F.expr(f"cum_events - events > (total_events - 1) * {k} div 4")).cast("int") for k in (1, 2, 3)]
+    return (placed.withColumn("band", sum(beyond, F.lit(1))).groupBy("brand", "band")
+            .agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"), F.sum("events").alias("events"),
+                 F.sum("carts").alias("carts"), F.sum("purchases").alias("purchases")))

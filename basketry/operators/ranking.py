@@ -61,8 +61,8 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, weights: dict
         *[F.sum(f"_rt_{name}").over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in weights])
     within = Window.partitionBy(*part_keys).orderBy(order_col, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # ``offsets`` has one row per (group, range), a few per shuffle partition: broadcast.
-    result = tagged.join(F.broadcast(offsets), part_keys)
+    # ``offsets`` has a row per group and range: small for few groups, which adaptive execution finds out by itself.
+    result = tagged.join(offsets, part_keys)
     for name in weights:
         result = result.withColumn(f"cum_{name}", F.col(f"_off_{name}") + F.sum(f"_w_{name}").over(within))
     return result.drop("_range", *[f"_w_{n}" for n in weights], *[f"_off_{n}" for n in weights])
@@ -100,7 +100,7 @@ def exact_quantiles(values: DataFrame, key: str, value_col: str, probs: list[flo
         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("rank0")))).alias("t")
     ).select(key, "p", "t.side", "t.rank0")
     # The value at 0-based rank r is the one whose multiplicity span [cum - m, cum) holds r.
-    hits = (cum.join(F.broadcast(wanted), key)
+    hits = (cum.join(wanted, key)
             .where((F.col("cum_m") - F.col("_mult") <= F.col("rank0")) & (F.col("rank0") < F.col("cum_m")))
             .groupBy(key, "p").agg(
                 F.max(F.when(F.col("side") == "lo", F.col(value_col))).alias("_x_lo"),

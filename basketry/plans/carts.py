@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import all_present
 from basketry.operators import carts
 from basketry.operators.dedup import unique_events
 from basketry.operators.encoding import label_encode
-from basketry.operators.rfm import rfm_segments
 from basketry.operators.sampling import balanced_sample, train_test_split
-from basketry.plans.customers import AS_OF
+from basketry.plans.customers import rfm_segments
 from basketry.sources.sinks import write_table
-from basketry.sources.tables import shop_events
+from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
 SPLIT_SEED = 5
 BALANCE_SEED = 27
@@ -26,30 +26,38 @@ FOLDS = 5
 CATEGORICAL = ["brand", "event_weekday", "category_code_level1", "category_code_level2", "RFM_label"]
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_events(shop_events(spark, data_dir))
+# What each step reads of an event; replays are removed on these columns alone, so no others are shuffled.
+LABEL_COLUMNS = ["event_id", "event_time", "event_type", "product_id", "price", "user_id", "user_session"]
+FEATURE_COLUMNS = [*LABEL_COLUMNS, "brand", "category_code"]
+ACTIVITY_COLUMNS = ["event_id", "event_type", "user_id", "user_session"]
+
+
+def _flagged_events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """One row per event id with ``columns`` and ``complete``: whether none of the event's columns is null."""
+    events = shop_events(spark, data_dir).withColumn("complete", all_present(EVENT_COLUMNS))
+    return unique_events(events, [*columns, "complete"])
 
 
 def label_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per carted session-product."""
-    return carts.label_carts(_events(spark, data_dir))
+    return carts.label_carts(unique_events(shop_events(spark, data_dir), LABEL_COLUMNS))
 
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per session, counting engaged users only."""
-    ev = _events(spark, data_dir)
-    return carts.session_activity(ev, carts.engaged_users(ev))
+    users = carts.engaged_users(_flagged_events(spark, data_dir, ["event_id", "event_time", "event_type", "user_id"]))
+    return carts.session_activity(unique_events(shop_events(spark, data_dir), ["event_id", "user_id", "user_session"]), users)
 
 
 def engaged_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events of engaged users."""
-    return carts.engaged_user_events(_events(spark, data_dir))
+    return carts.engaged_user_events(unique_events(shop_events(spark, data_dir)))
 
 
 def build_cart_features_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM cart feature table as a lazy plan (not written)."""
-    ev = _events(spark, data_dir)
-    return carts.cart_features_rfm(ev, rfm_segments(ev, AS_OF))
+    return carts.cart_features_rfm(_flagged_events(spark, data_dir, FEATURE_COLUMNS), rfm_segments(spark, data_dir),
+                                   session_activity(spark, data_dir))
 
 
 def cart_features_rfm(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -58,8 +66,10 @@ def cart_features_rfm(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def build_cart_features_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = unique_events(shop_events(spark, data_dir), complete_only=True)
-    return carts.cart_features_base(ev)
+    events = shop_events(spark, data_dir)
+    counted = unique_events(events, ACTIVITY_COLUMNS, complete_only=True)
+    activity = carts.session_activity(counted, carts.buying_or_carting_users(counted))
+    return carts.cart_features_base(unique_events(events, FEATURE_COLUMNS, complete_only=True), activity)
 
 
 def cart_features_base(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -237,7 +247,7 @@ ENCODED_CART_FEATURES_SQL = _encoded_sql()
 
 def hourly_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour of day of the first cart event: carts, carts never bought, and their share."""
-    labelled = carts.label_carts(_events(spark, data_dir))
+    labelled = label_carts(spark, data_dir)
     return (labelled.groupBy(F.hour("event_time").cast("int").alias("cart_hour"))
             .agg(F.count("*").alias("carts"), F.count_if(F.col("is_purchased") == 0).alias("abandoned"))
             .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))

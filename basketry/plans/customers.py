@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from basketry.operators import rfm
 from basketry.operators.dedup import unique_events
@@ -124,7 +125,6 @@ FROM ({RFM_SEGMENTS_SQL}) GROUP BY RFM_label
 
 def repeat_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer segment: buying users, those with two or more purchase sessions, and their share."""
-    from pyspark.sql import functions as F
     return (rfm_segments(spark, data_dir).groupBy("RFM_label")
             .agg(F.count("*").alias("users"), F.count_if(F.col("Frequency") >= 2).alias("repeat_buyers"))
             .withColumn("repeat_share", F.col("repeat_buyers") / F.col("users")))
@@ -135,3 +135,15 @@ SELECT RFM_label, count(*) AS users, count(*) FILTER (WHERE Frequency >= 2) AS r
        count(*) FILTER (WHERE Frequency >= 2) / count(*) AS repeat_share
 FROM ({RFM_SEGMENTS_SQL}) GROUP BY RFM_label
 """
+
+
+def segment_migration(spark: SparkSession, data_dir: str, before: dt.datetime = AS_OF - dt.timedelta(days=7),
+                      after: dt.datetime = AS_OF) -> DataFrame:
+    """How buying users moved between segments from ``before`` to ``after``, each with its own quartiles.
+
+    A null label means that the user had not bought yet. ``share`` is of all users with the same earlier label.
+    """
+    old, new = (rfm.segment_users(rfm.rfm_metrics(_orders(spark, data_dir, at), at)).select("user_id", F.col("RFM_label").alias(name))
+                for at, name in ((before, "label_before"), (after, "label_after")))
+    moves = old.join(new, "user_id", "full").groupBy("label_before", "label_after").agg(F.count("*").alias("users"))
+    return moves.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("label_before")))

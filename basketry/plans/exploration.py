@@ -250,8 +250,7 @@ FROM shop_events WHERE category_code IS NOT NULL GROUP BY category_code
 
 def event_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` events by (event_time, event_id), numbered from 1."""
-    ev = unique_events(shop_events(spark, data_dir))
-    return explore.preview(ev, n, ["event_time", "event_id"])
+    return explore.preview(shop_events(spark, data_dir), n, ["event_time", "event_id"])
 
 
 EVENT_PREVIEW_SQL = f"""
@@ -296,3 +295,18 @@ SELECT level1, count(*) FILTER (WHERE v = 1) AS viewing_sessions,
        (count(*) FILTER (WHERE v = 1 AND p = 1))::DOUBLE / nullif(count(*) FILTER (WHERE v = 1), 0) AS purchase_reach_rate
 FROM s GROUP BY level1
 """
+
+
+def brand_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, carts and purchases per brand and price quartile band, to see how price-sensitive a brand's buyers are."""
+    return explore.brand_price_bands(unique_events(shop_events(spark, data_dir), ["brand", "price", "event_type"]))
+
+
+BRAND_PRICE_BANDS_SQL = f"""
+WITH e AS (SELECT * FROM {UNIQUE_EVENTS_SQL} WHERE brand IS NOT NULL),
+q AS (SELECT brand, quantile_cont(price, [0.25, 0.5, 0.75]) AS q FROM e GROUP BY brand)
+SELECT brand, CAST(CASE WHEN price <= q[1] THEN 1 WHEN price <= q[2] THEN 2 WHEN price <= q[3] THEN 3 ELSE 4 END AS INTEGER) AS band,
+       min(price) AS min_price, max(price) AS max_price, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts, count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM e JOIN q USING (brand) GROUP BY 1, 2
+"""

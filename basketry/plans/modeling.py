@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import threading
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from basketry.models.learners import BASE_LEARNERS, class1_probability, fit, spr
 from basketry.models.stacking import (
     PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
-from basketry.operators.evaluation import auc, classification_metrics, confusion_counts, roc_curve
+from basketry.operators.evaluation import CELLS, auc, classification_metrics, confusion_counts, roc_curve
 from basketry.operators.sampling import balanced_sample, train_test_split
 from basketry.plans.carts import BALANCE_SEED, cart_features_base, cart_features_rfm, split_rfm_features
+from basketry.plans.evaluation import report_on
 from basketry.session import output_path
 from basketry.sources.sinks import write_table
 from basketry.sources.tables import shop_events
@@ -114,6 +116,18 @@ def rfm_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(test_rows).cast("long").alias("test_rows")))
 
 
+def purchase_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the four models with and without the RFM segment and report on their stored test predictions.
+
+    Per variant and model: AUC and the confusion report, all on the test rows of one shared split.
+    """
+    stored = [suite_predictions(spark, data_dir, variant) for variant in VARIANTS]
+    predictions = reduce(DataFrame.unionByName, stored)
+    groups = ["variant", "model"]
+    aucs = auc(predictions, groups, "is_purchased", "p1").select(*groups, "auc")
+    return aucs.join(report_on(predictions), groups)
+
+
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prep = prepared(spark, data_dir, "with_rfm")
     result = run_learner(prep, name)
@@ -204,6 +218,20 @@ def boosted_cart_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                           "accuracy", "precision", "recall", "f_half_weighted")
 
 
+def boosted_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test carts of the boosted classifier per actual and predicted class, with their share of all test carts.
+
+    Always four rows; without test carts, the shares are null.
+    """
+    cells = boosted_fit(spark, data_dir).test.agg(*[
+        F.count_if((F.col("is_purchased") == actual) & (F.col("predict") == predicted)).alias(f"n{predicted}{actual}")
+        for predicted, actual in CELLS])
+    return cells.select(F.inline(F.array(*[
+        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), F.col(f"n{predicted}{actual}").alias("carts"),
+                 F.try_divide(F.col(f"n{predicted}{actual}").cast("double"), F.expr("n00 + n01 + n10 + n11")).alias("share"))
+        for predicted, actual in CELLS])))
+
+
 def boosted_feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Predictors of the boosted classifier ranked by their share of total split gain."""
     fit = boosted_fit(spark, data_dir)

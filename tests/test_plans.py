@@ -33,6 +33,14 @@ def test_filters_reach_the_scan(spark, sf_dir):
     assert "EqualTo(event_type,purchase)" in plan and "IsNotNull(user_session)" in plan
 
 
+@pytest.mark.parametrize("job", [carts.label_carts, carts.build_cart_features_base, carts.build_cart_features_rfm,
+                                 carts.session_activity])
+def test_cart_jobs_do_not_shuffle_unused_columns(spark, sf_dir, job):
+    # A replay is recognised by the columns a job uses; category ids are used by none of them.
+    plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "category_id#" in line.split("],")[0]]
+
+
 @pytest.mark.parametrize("job", [carts.label_carts, carts.build_cart_features_base, carts.session_activity])
 def test_cart_jobs_use_aggregates_not_windows(spark, sf_dir, job):
     assert "Window" not in _plan(job(spark, sf_dir))
