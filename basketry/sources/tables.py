@@ -68,26 +68,30 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores", SCORES_SCHEMA)
 
 
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
     """Events from header CSV files with the declared schema (no inference pass).
 
     Times are read as written (``yyyy-MM-dd HH:mm:ss``, optionally with a
-    ``UTC`` suffix) into ``timestamp_ntz``; an empty field is null. Files
-    without an ``event_id`` column get one from the file position, assigned
-    once, so write the result before relying on the ids across jobs.
+    ``UTC`` suffix) into ``timestamp_ntz``; an empty field is null. Quoted text
+    may hold commas, doubled quotes and line breaks, so each file is read by one
+    task. Rows get an ``event_id`` that counts up within each file; its start
+    depends on how files are spread, so write the result before relying on the
+    ids, or use ``plans.ingest.load_csv_events``. ``file_column`` adds the file.
     """
     from pyspark.sql import functions as F
 
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in EVENTS_SCHEMA.fields
                                 if f.name != "event_id"])
     raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).schema(text_schema).csv(path))
+           .option("ignoreTrailingWhiteSpace", False).option("multiLine", True).option("escape", '"')
+           .schema(text_schema).csv(path))
     stamp = F.regexp_replace(F.col("event_time"), " UTC$", "")
+    file = [] if file_column is None else [F.col("_metadata.file_path").alias(file_column)]
     typed = raw.select(
         F.monotonically_increasing_id().alias("event_id"),
         F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields
-          if f.name not in ("event_id", "event_time")])
+        *[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields
+          if f.name not in ("event_id", "event_time")], *file)
     return typed
 
 

@@ -40,3 +40,17 @@ def test_feature_table_round_trip(spark):
     write_table(df, "features", folder)
     back = read_features(spark, folder)
     assert dict(back.dtypes)["is_purchased"] == "int"
+
+
+def test_loaded_exports_keep_text_and_number_rows_by_file(spark, tmp_path):
+    from basketry.plans.ingest import load_csv_events
+
+    # Rows made up for the test: quoted commas, quotes and line breaks, outer spaces, empty fields.
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+    (tmp_path / "2019-10-02.csv").write_text(header + "2019-10-02 00:00:00 UTC,view,1,2,,last,0.1,3,s\n")
+    (tmp_path / "2019-10-01.csv").write_text(
+        header + '2019-10-01 02:30:00 UTC,cart,1,2,"a,b","say ""x""\nthen",1.25,3, s \n' + "2019-10-01 02:30:01 UTC,view,1,2,,,9.99,3,\n")
+    rows = load_csv_events(spark, str(tmp_path)).orderBy("event_id").collect()
+    assert [r.event_id for r in rows] == [1, 2, 3]
+    assert (rows[0].category_code, rows[0].brand, rows[0].price, rows[0].user_session) == ("a,b", 'say "x"\nthen', 1.25, " s ")
+    assert (rows[1].brand, rows[1].user_session, rows[2].brand) == (None, None, "last")
