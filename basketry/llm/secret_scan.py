@@ -1,7 +1,7 @@
 """Finding secrets in texts, also below layers of encoding.
 
 A text is scanned as it stands. Then a worklist unwraps what is encoded in it: percent-encoding and ``\\uXXXX`` escapes
-(the whole text with the escapes replaced), base64 runs, and gzip, zlib or bzip2 data inside base64. Every new layer is
+(the whole text with the escapes replaced), base64 runs, wrapped ones too, and gzip, zlib or bzip2 data inside base64. Every new layer is
 scanned and unwrapped in turn until nothing new appears; a layer seen before is not opened again, which ends cycles.
 Each layer carries the span of the original text that every one of its characters came from, so a secret found five
 layers down is reported at the characters to remove.
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import re
 import zlib
 from array import array
+from collections.abc import Iterator
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -29,7 +31,11 @@ ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4})*")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A base64 run starts with at least so many characters.
+LEAST_RUN = 16
+BASE64 = re.compile(rf"([A-Za-z0-9+/_-]{{{LEAST_RUN},}})={{0,2}}")
+# A further line of a wrapped run, indented or quoted perhaps. Words with others behind them are no such line.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t>]*([A-Za-z0-9+/_-]++)={0,2}+(?![ \t]+[^\s])")
 # What one compressed run may unpack to. Anything beyond is an archive or a bomb rather than text.
 MAX_UNPACKED = 64 << 20
 SPAN_TYPE = ArrayType(StructType([StructField("kind", StringType()), *[StructField(x, IntegerType()) for x in ("start", "end", "depth")]]))
@@ -77,29 +83,89 @@ def unescape(text: str) -> tuple[str, array, array] | None:
     return "".join(parts), starts, ends
 
 
-def unpack(data: bytes) -> bytes:
-    """Decompress gzip, zlib or bzip2 data as far as it is sound; other data comes back as it is."""
+def line_bytes(lines: list[str], first: int, end: int) -> Iterator[bytes]:
+    """The bytes that each of ``lines[first:end]`` adds to one base64 run; groups of four characters may cross line ends."""
+    rest = ""
+    for k in range(first, end):
+        rest += lines[k].replace("-", "+").replace("_", "/")
+        whole = len(rest) if k == end - 1 and len(rest) % 4 != 1 else len(rest) & ~3
+        yield base64.b64decode(rest[:whole] + "=" * (-whole % 4))
+        rest = rest[whole:]
+
+
+def unpacker_of(data: bytes):
+    """A decompressor if ``data`` starts as gzip, zlib or bzip2 data do."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+
+
+def unpack(unpacker, lines: list[str], first: int) -> tuple[bytes, int]:
+    """What the data from line ``first`` on unpack to, as far as they are sound, and the line after them."""
+    parts, size, end = [], 0, first
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, MAX_UNPACKED) or data
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_UNPACKED) or data
+        for data in line_bytes(lines, first, len(lines)):
+            parts.append(unpacker.decompress(data, MAX_UNPACKED - size))
+            size += len(parts[-1])
+            end += 1
+            if unpacker.eof or size >= MAX_UNPACKED:
+                break
     except (zlib.error, OSError):
         pass
-    return data
-
-
-def decode_base64(run: str) -> str | None:
-    """The text inside a base64 run, or None if it holds no text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    data = unpack(base64.b64decode(body + "=" * (-len(body) % 4)))
+    # Without padding, the last bytes of one stream may only come with the next line, which can be a stream of its own.
+    if end - first > 1 and unpacker_of(next(line_bytes(lines, end - 1, end))):
+        end -= 1
+    return b"".join(parts), max(end, first + 1)
+
+
+def decode_base64(lines: list[str], first: int) -> tuple[str | None, int]:
+    """The text that starts with line ``first`` of a base64 run (None: no text), and the line after it."""
+    if unpacker := unpacker_of(next(line_bytes(lines, first, first + 1))):
+        data, end = unpack(unpacker, lines, first)
+        if data:
+            try:
+                return data.decode("utf-8"), end
+            except UnicodeDecodeError:
+                return None, end
+    decoder, end = codecs.getincrementaldecoder("utf-8")(), first
     try:
-        plain = data.decode("utf-8")
+        for data in line_bytes(lines, first, len(lines)):
+            decoder.decode(data)
+            end += 1
+        decoder.decode(b"", True)
     except UnicodeDecodeError:
-        return None
-    return plain if len(plain) >= 8 and (plain.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in plain)) else None
+        end = min(end, len(lines) - 1)  # from here on it is something else
+    if sum(len(lines[k]) for k in range(first, end)) % 4 == 1:
+        end -= 1
+    if end <= first:
+        return None, first + 1
+    return b"".join(line_bytes(lines, first, end)).decode("utf-8", "ignore"), end
+
+
+def base64_texts(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of the base64 runs in ``text`` that hold text; a run may be wrapped into lines.
+
+    Wrapped lines are equally long, but for the last one and for a first one that follows something else on its line.
+    """
+    at = 0
+    while m := BASE64.search(text, at):
+        spans, ends, width = [m.span(1)], [m.end()], len(m[1])
+        while ends[-1] == spans[-1][1] and (line := NEXT_LINE.match(text, ends[-1])):
+            size = len(line[1])
+            if size > width and len(spans) > 1:
+                break
+            spans.append(line.span(1))
+            ends.append(line.end())
+            if size < width:
+                break
+            width = size
+        at, first = ends[-1], 0
+        lines = [text[a:b] for a, b in spans]
+        while first < len(lines):
+            plain, end = decode_base64(lines, first) if len(lines[first]) >= LEAST_RUN else (None, first + 1)
+            if plain is not None and len(plain) >= 8:
+                yield spans[first][0], ends[end - 1], plain
+            first = end
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -118,11 +184,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
             if starts is not None:
                 froms, tos = array("q", (starts[i] for i in froms)), array("q", (ends[i - 1] for i in tos))
             inner.append((new, froms, tos))
-        for m in BASE64.finditer(layer):
-            if (new := decode_base64(m[0])) is not None:
-                low = m.start() if starts is None else starts[m.start()]
-                high = m.end() if ends is None else ends[m.end() - 1]
-                inner.append((new, array("q", [low]) * len(new), array("q", [high]) * len(new)))
+        for low, high, new in base64_texts(layer):
+            if starts is not None:
+                low, high = starts[low], ends[high - 1]
+            inner.append((new, array("q", [low]) * len(new), array("q", [high]) * len(new)))
         for new, froms, tos in inner:
             # The same content elsewhere in the text is another secret to remove, so the place belongs to the key.
             key = hashlib.sha256(f"{froms[0]}:{tos[-1]}:{new}".encode("utf-8", "surrogatepass")).digest()

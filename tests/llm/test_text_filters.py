@@ -42,6 +42,28 @@ def test_escaped_secret_maps_to_its_characters():
     assert text[4:21] == "token%3Dabcdefgh1"
 
 
+@pytest.mark.parametrize("width, packed", [(76, False), (64, False), (76, True), (64, True), (75, True)])
+def test_secrets_are_found_in_wrapped_base64(width, packed):
+    # A made-up credential among made-up words; the lines cut it at some place or other.
+    for shift in range(0, 60, 7):
+        plain = " ".join(f"w{i * i}" for i in range(40)) + "x" * shift + " token: a1b2c3d4e5f6g7h8i9 " + "tail " * 9
+        code = base64.b64encode(gzip.compress(plain.encode(), mtime=0) if packed else plain.encode()).decode()
+        block = "\r\n".join(code[i:i + width] for i in range(0, len(code), width))
+        assert find_secrets(f"-----BEGIN DATA-----\n{block}\n-----END DATA-----") == [("assign", 21, 21 + len(block), 1)]
+
+
+def test_wrapped_runs_leave_other_lines_alone():
+    # Made-up credentials, each encoded on a line of its own.
+    one, two = (base64.b64encode(gzip.compress(f"token: {x * 12}".encode(), mtime=0)).decode().rstrip("=") for x in "ab")
+    assert find_secrets(f"{one}\n{two}\nand more") == [("assign", 0, len(one), 1), ("assign", len(one) + 1, len(one) + 1 + len(two), 1)]
+
+
+@pytest.mark.parametrize("mark", ["\u00a0", "\ufeff", "\u200b", "\f", "\0"])
+def test_secrets_beside_unprintable_characters(mark):
+    code = base64.b64encode(f"{mark}token: a1b2c3d4e5f6".encode()).decode()  # made up
+    assert find_secrets(code) == [("assign", 0, len(code), 1)]
+
+
 def test_cycles_end():
     assert find_secrets("%25" * 2000 + "%2525" + "A" * 5000) == []
 
