@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from basketry.llm.components import connected_components
 from basketry.llm.decontamination import leaked_items, without_leaks
 from basketry.llm.jaccard_join import near_duplicate_groups
+from basketry.llm import main_text
 from basketry.llm.main_text import main_texts, repeated, text_blocks
 from basketry.llm.packing import TOKENIZER_FILE, BestFit, load_encoder, packed_documents
 from basketry.llm.warc import archive_pages, read_archives, record, salvage
@@ -169,3 +170,20 @@ def test_unmarked_pages_lose_what_they_share(spark):
     pages = [(i, f"http://h/{i}", f"<div>{shared}</div><p>text{i} of{i} page{i}") for i in range(3)] + [(7, None, None), (8, "http://h/8", "")]
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"text{i} of{i} page{i}" for i in range(3)}, 7: "", 8: ""}
+
+
+def test_large_hosts_lose_what_small_ones_lose(spark, monkeypatch):
+    rng = random.Random(6)
+    notices = [" ".join(f"n{k}x{i}" for i in range(rng.randrange(6, 30))) for k in range(30)]
+    # Each notice stands on two pages or so, in the midst of words of their own.
+    pages = [(k // 2 if k < 6 else k, f"http://h{k % 7 // 6}/{k}", "".join(f"<p>own{k} {rng.choice(notices)} of{k}</p>" for _ in range(2))) for k in range(60)]
+    pages = spark.createDataFrame([*pages, pages[9], (None, None, "<p>few words</p>")], "page_id long, url string, html string")
+
+    def texts():
+        return sorted(map(str, main_texts(pages).collect()))
+
+    whole = texts()
+    monkeypatch.setattr(main_text, "WORDS_PER_TASK", 100)
+    assert texts() == whole and len(whole) == 62
+    monkeypatch.setattr(main_text, "WORDS_PER_TASK", 0)
+    assert texts() == whole
