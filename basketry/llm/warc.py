@@ -79,36 +79,95 @@ def parse(data: bytes) -> tuple[dict, int]:
             "payload": None if revisit else payload}, len(head) + 4 + size + 4
 
 
-def member_at(archive, at: int, size: int) -> tuple[bytes, int]:
-    """The unpacked gzip member that starts at ``at`` and where it ends."""
-    unpacker, parts, here = zlib.decompressobj(31), [], at
-    while not unpacker.eof:
-        chunk = archive.read_at(min(CHUNK, size - here), here) if here < size else b""
-        if not chunk:
-            raise ValueError("cut short")
-        here += len(chunk)
-        try:
-            parts.append(unpacker.decompress(chunk))
-        except zlib.error:
-            raise ValueError("damaged member") from None
-        if not b"".join(parts[:1]).startswith(VERSION[:max(1, len(parts[0]))]):
-            raise ValueError("no version line")
-    return b"".join(parts), here - len(unpacker.unused_data)
+def sound_part(unpacker, chunk: bytes) -> bytes:
+    """What ``chunk`` unpacks to before the place where it is damaged."""
+    parts = []
+    try:
+        for k in range(len(chunk)):
+            parts.append(unpacker.decompress(chunk[k:k + 1]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
+def bytes_needed(data: bytearray) -> int:
+    """How long ``data`` must be to hold the record at its start, as far as its header tells."""
+    head = data.find(b"\r\n\r\n", 0, CHUNK)
+    if head < 0:
+        return min(len(data) + 1, CHUNK)
+    length = re.search(rb"(?im)^content-length:\s*(\d{1,12})\s*$", data[:head])
+    return head + 8 + int(length[1]) if length else head + 4
+
+
+def member_records(archive, at: int, size: int):
+    """Yield ``(end, record, None)`` for every sound record of the gzip member at ``at``, ``(end, None, reason)`` for others.
+
+    The last one ends where the member does, those before it no later than the next one starts. ValueError if nothing in
+    the member is sound, or from its damaged place on.
+    """
+    unpacker, data, here, low, fault = zlib.decompressobj(31), bytearray(), at, at, ""
+    held, sound, skipping = None, False, False
+
+    def fill(need: int) -> None:
+        nonlocal here, low, fault, unpacker
+        while len(data) < need and not unpacker.eof and not fault:
+            chunk = archive.read_at(min(CHUNK, size - here), here) if here < size else b""
+            if not chunk:
+                fault = "cut short"
+                break
+            low, here, before = here, here + len(chunk), unpacker.copy()
+            try:
+                data.extend(unpacker.decompress(chunk))
+            except zlib.error:
+                fault = "damaged member"
+                data.extend(sound_part(before, chunk))
+
+    while True:
+        fill(len(VERSION))
+        if not data:
+            break
+        if held and not skipping:  # more follows, so the member's end isn't this one's
+            yield held
+            sound, held = sound or held[1] is not None, None
+        if not skipping:
+            while data.startswith(VERSION) and len(data) < (need := bytes_needed(data)) and not unpacker.eof and not fault:
+                fill(need)
+            try:
+                found, used = parse(bytes(data[:bytes_needed(data)]))
+                held = low, found, None
+                del data[:used]
+                continue
+            except ValueError as wrong:
+                if fault and data.find(VERSION, 1) < 0:
+                    break
+                if not sound and (not data.startswith(VERSION) or unpacker.eof and data.find(VERSION, 1) < 0):
+                    raise
+                held, skipping = (low, None, str(wrong)), True
+        # On to the next version line, which may be split between two chunks.
+        there = data.find(VERSION, 1)
+        skipping = there < 0
+        del data[:there if there > 0 else max(1, len(data) - len(VERSION) + 1)]
+    if fault:
+        raise ValueError(fault)
+    if held:
+        yield here - len(unpacker.unused_data), *held[1:]
+    elif not sound and not skipping:
+        raise ValueError("no version line")
 
 
-def record_at(archive, at: int, size: int) -> tuple[dict, int]:
-    """The record at byte ``at``, packed or plain, and where it ends."""
+def records_at(archive, at: int, size: int):
+    """Yield ``(end, record, None)`` or ``(end, None, reason)`` for what starts at byte ``at``, packed or plain."""
     start = archive.read_at(min(len(VERSION), size - at), at)
     if start.startswith(MEMBER):
-        data, end = member_at(archive, at, size)
-        return parse(data)[0], end
+        yield from member_records(archive, at, size)
+        return
     if not start.startswith(VERSION):
         raise ValueError("no record starts here")
     head = archive.read_at(min(CHUNK, size - at), at)
     length = re.search(rb"(?im)^content-length:\s*(\d{1,12})\s*$", head.partition(b"\r\n\r\n")[0])
     need = head.find(b"\r\n\r\n") + 8 + int(length[1]) if length else len(head)
     found, used = parse(head if need <= len(head) else archive.read_at(min(need, size - at), at))
-    return found, at + used
+    yield at + used, found, None
 
 
 def next_start(archive, at: int, size: int) -> int:
@@ -124,21 +183,26 @@ def next_start(archive, at: int, size: int) -> int:
 
 
 def salvage(archive, size: int):
-    """Yield ``(start, end, record, None)`` for every sound record and ``(start, end, None, reason)`` for every gap."""
+    """Yield ``(start, end, record, None)`` for every sound record and ``(start, end, None, reason)`` for every gap.
+
+    Records that share a gzip member all start where it does, as reading has to.
+    """
     at, gap, reason = 0, None, ""
     while at < size:
+        reached = at
         try:
-            found, end = record_at(archive, at, size)
+            for end, found, wrong in records_at(archive, at, size):
+                if gap is not None:
+                    yield gap, at, None, reason
+                    gap = None
+                yield at, end, found, wrong
+                reached = end
         except ValueError as fault:
             if gap is None:
-                gap, reason = at, str(fault)
-            at = next_start(archive, at + 1, size)
+                gap, reason = reached, str(fault)
+            at = next_start(archive, max(at + 1, reached), size)
             continue
-        if gap is not None:
-            yield gap, at, None, reason
-            gap = None
-        yield at, end, found, None
-        at = end
+        at = reached
     if gap is not None:
         yield gap, size, None, reason
 
@@ -197,7 +261,7 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
                         if not payloads:
                             found["payload"] = None
                         rows.append({"path": path, "start": start, "end": end, "gap": gap} | found)
-                        held += end - start
+                        held += len(found.get("payload") or b"")
                         if held > 4 << 20 or len(rows) >= 5000:
                             yield table(rows)
                             rows, held = [], 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -140,6 +141,24 @@ def test_salvage_skips_only_damaged_records():
     assert [a for a, *_ in found] == [0, *[b for _, b, *_ in found[:-1]]]
 
 
+def test_members_with_several_records():
+    plain = [gzip.decompress(record(str(i), f"http://x/{i}", random.Random(i).randbytes(300_000 * (i % 3) + 9), None)) for i in range(1, 10)]
+
+    def read(data):
+        found = list(salvage(pa.BufferReader(data), len(data)))
+        return [r["record_id"] for _, _, r, _ in found if r], [why for *_, why in found if why], found
+
+    whole, last = gzip.compress(b"".join(plain)), record("last", "http://x/last", b"end", None)
+    ids, gaps, found = read(whole + last)
+    assert ids == [*"123456789", "last"] and not gaps
+    assert found[8][:2] == (0, len(whole)) and found[9][:2] == (len(whole), len(whole) + len(last))
+    # Deliberately damaged: one record before packing, then the packed data.
+    spoilt = [*plain[:3], plain[3][:-9] + b"?" + plain[3][-8:], *plain[4:]]
+    assert read(gzip.compress(b"".join(spoilt)) + last)[:2] == ([*"12356789", "last"], ["wrong digest"])
+    ids, gaps, _ = read(whole[:len(whole) // 2] + last)
+    assert ids[:4] == [*"1234"] and ids[-1] == "last" and len(ids) < 9 and len(gaps) == 1
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/1", "same"), (2, "http://a/2\n", "same"), (3, None, None), (4, "", ""), (5, "u", "é" * 100_000), (None, "u", "x")]
     archived = archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "warc"))
