@@ -20,11 +20,16 @@ from basketry.sources.sinks import write_table
 # Titles that tell a person's gender, in English, German, French, Spanish and Russian.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Госпожа|госпожа"
 MALE_TITLES = "Mr|Herr|Herrn|Monsieur|Sr|Señor|Господин|господин"
+# Phone numbers without a country code: not within a longer row of numbers, and either 3-3-4 digits or an area code with a
+# leading 0 and 9 to 12 digits in all. Dates are none.
+NATIONAL = r"(?<![\w+])(?<!\d[ .-])"
+TRUNK = r"(?!\d\d[./-]\d\d[./-]\d{4})(?=\(?\d(?:[ ()/.-]{0,2}\d){8,11}(?![ .-]?\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ /.-])\d{2,8}(?:[ .-]\d{2,5}){0,4}"
 KINDS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{3}\) ?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+             rf"|{NATIONAL}(?:(?:1[ .-])?[2-9]\d\d[ .-]\d{{3}}[ .-]\d{{4}}|{TRUNK})(?![ .-]?\d)",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
 }
 ANY = "|".join(KINDS.values())

@@ -162,6 +162,17 @@ def test_surrogates(spark):
     assert re.fullmatch(r"card 4\d{3}( \d{4}){3}", text[12]) and re.fullmatch(r"Госпожа [А-Я][а-я]+", text[13])
 
 
+def test_national_phone_numbers(spark):
+    # Made-up numbers; the texts after them hold none.
+    phones = ["555-123-4567", "0171 1234567", "020 7946 0958", "01 23 45 67 89", "030/1234567", "(0171) 1234567", "1-555-123-4567"]
+    others = ["on 01.02.2020 12:30", "2020-01-15 10", "pages 100-200", "0.5 0.25 0.125", "10 200 3000"]
+    got = replace_personal_data(spark.createDataFrame([*enumerate(f"call {x}, now" for x in phones), *enumerate(others, 100)], SCHEMA), "key")
+    text = {r.doc_id: r.text for r in got.collect()}
+    for k, phone in enumerate(phones):
+        assert text[k] != f"call {phone}, now" and re.sub(r"\d", "0", text[k]) == re.sub(r"\d", "0", f"call {phone}, now")
+    assert [text[k] for k in range(100, 100 + len(others))] == others
+
+
 def test_surrogates_stay_distinct(spark):
     # 5,000 three-syllable surnames out of 4,096 must clash and be drawn again.
     names = spark.range(5000).select(F.lit("name").alias("kind"), F.concat(F.lit("fX"), "id").alias("identity"))
