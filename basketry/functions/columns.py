@@ -43,14 +43,16 @@ def category_depth(code: str | Column) -> Column:
     return F.size(F.split(col, "[.]"))
 
 
-def timestamp_literal(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` constant, parsed from text so no time zone is applied."""
+def timestamp_literal(value: dt.datetime | str | Column) -> Column:
+    """A ``timestamp_ntz`` constant, parsed from text so no time zone is applied. Columns stay as they are."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def days_before(ts: str | Column, as_of: dt.datetime | str) -> Column:
+def days_before(ts: str | Column, as_of: dt.datetime | str | Column) -> Column:
     """Fractional days from ``ts`` to ``as_of`` (microsecond difference / one day), whatever the session's time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
     seconds = (timestamp_literal(as_of) - col).cast("interval second").cast("decimal(18,6)")

@@ -30,7 +30,8 @@ def _first_row(columns: list[str], condition: Column) -> Column:
 
 def cart_groups(events: DataFrame, first_columns: list[str]) -> DataFrame:
     """One row per carted (user_session, product_id): ``first`` (struct of the first
-    cart event's ``first_columns``) and ``is_purchased``.
+    cart event's ``first_columns``), ``is_purchased`` and ``bought_at``, the time of
+    the first purchase.
 
     One aggregation replaces first-row deduplication plus a label window: the
     first cart row and the purchase flag are both per-group aggregates, so the
@@ -41,7 +42,8 @@ def cart_groups(events: DataFrame, first_columns: list[str]) -> DataFrame:
             .where(F.col("user_session").isNotNull() & F.col("event_type").isin(*CART_TYPES))
             .groupBy("user_session", "product_id")
             .agg(_first_row(first_columns, is_cart).alias("first"),
-                 F.max((F.col("event_type") == "purchase").cast("int")).alias("is_purchased"))
+                 F.max((F.col("event_type") == "purchase").cast("int")).alias("is_purchased"),
+                 F.min(F.when(F.col("event_type") == "purchase", F.col("event_time"))).alias("bought_at"))
             .where(F.col("first").isNotNull()))
 
 

@@ -74,30 +74,34 @@ def rfm_quartiles(metrics: DataFrame, exact: bool = True) -> DataFrame:
         "metric", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])])
 
 
-def score_users(metrics: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Quartile scores, code, score and segment name per user.
-
-    The quartiles are pivoted into one row of nine cut points and joined as a
-    broadcast single row, so scoring is a map-only stage over the users.
-    """
-    cuts = quartiles.agg(*[
+def cut_points(quartiles: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The quartiles of all metrics in one row (per ``by``), as columns such as ``Recency_q25``."""
+    return quartiles.groupBy(*(by or [])).agg(*[
         F.max(F.when(F.col("metric") == m, F.col(q))).alias(f"{m}_{q}")
         for m in METRICS for q in ["q25", "q50", "q75"]])
 
+
+def score_columns() -> dict[str, Column]:
+    """Quartile scores, code, score and segment name of rows that carry the metrics and their ``cut_points``."""
     def cut(m):
         return [F.col(f"{m}_{q}") for q in ["q25", "q50", "q75"]]
 
-    scored = metrics.crossJoin(F.broadcast(cuts)).select(
-        "user_id", "Recency", "Frequency", "Monetary",
-        recency_score(F.col("Recency"), *cut("Recency")).alias("R_Quartile"),
-        value_score(F.col("Frequency"), *cut("Frequency")).alias("F_Quartile"),
-        value_score(F.col("Monetary"), *cut("Monetary")).alias("M_Quartile"))
-    score = (F.col("R_Quartile") + F.col("F_Quartile") + F.col("M_Quartile")).cast("int")
-    return scored.select(
-        "*",
-        rfm_code(F.col("R_Quartile"), F.col("F_Quartile"), F.col("M_Quartile")).alias("RFM_segmentation"),
-        score.alias("RFM_score"),
-        rfm_label(score).alias("RFM_label"))
+    r = recency_score(F.col("Recency"), *cut("Recency"))
+    f = value_score(F.col("Frequency"), *cut("Frequency"))
+    m = value_score(F.col("Monetary"), *cut("Monetary"))
+    score = (r + f + m).cast("int")
+    return {"R_Quartile": r, "F_Quartile": f, "M_Quartile": m, "RFM_segmentation": rfm_code(r, f, m),
+            "RFM_score": score, "RFM_label": rfm_label(score)}
+
+
+def score_users(metrics: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """Quartile scores, code, score and segment name per user.
+
+    The quartiles are pivoted into one row of nine cut points and joined as a
+    broadcast single row, so scoring is a map-only stage over the users.
+    """
+    return metrics.crossJoin(F.broadcast(cut_points(quartiles))).select(
+        "user_id", "Recency", "Frequency", "Monetary", *[c.alias(name) for name, c in score_columns().items()])
 
 
 def segment_users(metrics: DataFrame, exact: bool = True) -> DataFrame:

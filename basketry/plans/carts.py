@@ -8,15 +8,17 @@ checkpoint folder and return the stored copy, so model jobs start from files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import all_present
-from basketry.operators import carts
+from basketry.functions.columns import all_present, event_date
+from basketry.operators import carts, history, rfm
 from basketry.operators.dedup import unique_events
 from basketry.operators.encoding import label_encode
 from basketry.operators.sampling import balanced_sample, train_test_split
-from basketry.plans.customers import rfm_segments
+from basketry.plans.customers import AS_OF
 from basketry.sources.sinks import write_table
 from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
@@ -55,9 +57,12 @@ def engaged_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cart_features_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RFM cart feature table as a lazy plan (not written)."""
-    return carts.cart_features_rfm(_flagged_events(spark, data_dir, FEATURE_COLUMNS), rfm_segments(spark, data_dir),
-                                   session_activity(spark, data_dir))
+    """The RFM cart feature table as a plan that isn't written yet.
+
+    Replays are removed once; labels, activity and segments all read the stored result.
+    """
+    events = write_table(_flagged_events(spark, data_dir, FEATURE_COLUMNS), "cart_events")
+    return carts.cart_features_rfm(events, rfm.rfm_segments(events, AS_OF))
 
 
 def cart_features_rfm(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -77,6 +82,28 @@ def cart_features_base(spark: SparkSession, data_dir: str, path: str | None = No
     return write_table(build_cart_features_base(spark, data_dir), "cart_features_base", path)
 
 
+def build_cart_features_at_cart_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features as of the cart event, with the cart's ``day`` and the time of the first purchase, ``bought_at``.
+
+    Replays are removed once, and the cleaned events and the daily customer metrics are stored, since several steps read them.
+    """
+    events = write_table(_flagged_events(spark, data_dir, FEATURE_COLUMNS), "cart_events")
+    groups = write_table(history.carts_with_activity(events), "carts_with_activity")
+    last_day = groups.agg(F.max(event_date(F.col("first.event_time")))).first()[0] or dt.date.min
+    metrics = write_table(history.daily_metrics(events, last_day), "daily_rfm_metrics")
+    return history.cart_time_features(groups, metrics, history.daily_cut_points(metrics))
+
+
+def cart_features_at_cart_time(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build and write the cart table from what was known when the item was carted.
+
+    Like ``cart_features_rfm``, but activity ends with the cart event and the segment is that of the morning of its day.
+    Later events change nothing but ``is_purchased``, so models trained on it don't see the purchase that they predict.
+    """
+    features = build_cart_features_at_cart_time(spark, data_dir).select(*history.CART_TIME_FEATURES, "is_purchased")
+    return write_table(features, "cart_features_at_cart_time", path)
+
+
 def encoded_cart_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The RFM cart table with categorical columns replaced by integer codes, written."""
     features = cart_features_rfm(spark, data_dir)
@@ -259,3 +286,28 @@ SELECT CAST(hour(event_time) AS INTEGER) AS cart_hour, count(*) AS carts,
        count(*) FILTER (WHERE is_purchased = 0) / count(*) AS abandonment_rate
 FROM ({LABEL_CARTS_SQL}) GROUP BY 1
 """
+
+CART_FEATURES_AT_CART_TIME_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM shop_events),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_session, product_id ORDER BY event_time, event_id) AS r
+                         FROM e WHERE event_type = 'cart' AND user_session IS NOT NULL)
+          WHERE r = 1 AND brand IS NOT NULL AND category_code IS NOT NULL AND price IS NOT NULL AND user_id IS NOT NULL AND category_id IS NOT NULL),
+seen AS (SELECT event_id, count(*) OVER (PARTITION BY user_session ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS activity_count FROM e),
+days AS (SELECT DISTINCT CAST(event_time AS DATE) AS day FROM first),
+orders AS (SELECT day, user_session, max(event_time) AS t, min(user_id) AS user_id, sum(CAST(price AS DECIMAL(18,2))) AS spent
+           FROM days JOIN e ON event_time < day WHERE event_type = 'purchase' AND user_session IS NOT NULL GROUP BY day, user_session),
+m AS (SELECT day, user_id, date_diff('microsecond', max(t), CAST(day AS TIMESTAMP)) / 86400000000.0 AS r, count(*) AS f, CAST(sum(spent) AS DOUBLE) AS mo
+      FROM orders GROUP BY day, user_id),
+q AS (SELECT day, quantile_cont(r, [0.25, 0.5, 0.75]) AS qr, quantile_cont(f, [0.25, 0.5, 0.75]) AS qf, quantile_cont(mo, [0.25, 0.5, 0.75]) AS qm FROM m GROUP BY day),
+s AS (SELECT day, user_id,
+        CASE WHEN r <= qr[1] THEN 1 WHEN r <= qr[2] THEN 2 WHEN r <= qr[3] THEN 3 ELSE 4 END
+        + CASE WHEN f <= qf[1] THEN 4 WHEN f <= qf[2] THEN 3 WHEN f <= qf[3] THEN 2 ELSE 1 END
+        + CASE WHEN mo <= qm[1] THEN 4 WHEN mo <= qm[2] THEN 3 WHEN mo <= qm[3] THEN 2 ELSE 1 END AS score
+      FROM m JOIN q USING (day))
+SELECT f.event_id, brand, price, CAST(isodow(event_time) - 1 AS INTEGER) AS event_weekday,
+       split_part(category_code, '.', 1) AS category_code_level1, nullif(split_part(category_code, '.', 2), '') AS category_code_level2, activity_count,
+       CASE WHEN score >= 10 THEN 'Lost' WHEN score = 9 THEN 'Hibernating' WHEN score = 8 THEN 'Can’t Lose Them' WHEN score = 7 THEN 'About To Sleep'
+            WHEN score = 6 THEN 'Promising' WHEN score = 5 THEN 'Potential Loyalist' WHEN score = 4 THEN 'Loyal Customers' WHEN score = 3 THEN 'Champions' END AS RFM_label,
+       CAST(EXISTS (SELECT 1 FROM e WHERE event_type = 'purchase' AND e.user_session = f.user_session AND e.product_id = f.product_id) AS INTEGER) AS is_purchased
+FROM first f JOIN seen USING (event_id) LEFT JOIN s ON s.user_id = f.user_id AND s.day = CAST(event_time AS DATE)
+"""

@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.models.backtest import backtest, week_of
 from basketry.models.features import WITH_RFM, WITHOUT_RFM, category_bins, fit_indexers
 from basketry.models.learners import BASE_LEARNERS, class1_probability, fit, spread_for_fitting
 from basketry.models.stacking import (
@@ -24,7 +25,9 @@ from basketry.models.stacking import (
 )
 from basketry.operators.evaluation import CELLS, auc, classification_metrics, confusion_counts, roc_curve
 from basketry.operators.sampling import balanced_sample, train_test_split
-from basketry.plans.carts import BALANCE_SEED, cart_features_base, cart_features_rfm, split_rfm_features
+from basketry.plans.carts import (
+    BALANCE_SEED, build_cart_features_at_cart_time, cart_features_base, cart_features_rfm, split_rfm_features,
+)
 from basketry.plans.evaluation import report_on
 from basketry.session import output_path
 from basketry.sources.sinks import write_table
@@ -128,6 +131,15 @@ def purchase_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return aucs.join(report_on(predictions), groups)
 
 
+def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well boosted trees trained on past weeks' carts rank the carts of each next week.
+
+    Features and training labels are those known at the time, so the AUC is what the model would have reached in use.
+    """
+    features = build_cart_features_at_cart_time(spark, data_dir).withColumn("week_start", week_of("day"))
+    return backtest(write_table(features, "backtest_carts"), output_path(spark, "weekly_backtest"))
+
+
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prep = prepared(spark, data_dir, "with_rfm")
     result = run_learner(prep, name)
