@@ -14,14 +14,14 @@ needed.
 from __future__ import annotations
 
 import zlib
-from math import comb
+from math import comb, exp, log
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import BooleanType
 
 from basketry.llm.common import bound_batches, read_table
 from basketry.llm.components import connected_components
@@ -32,7 +32,9 @@ SIMILARITY = (3, 4)  # as a fraction: at least 75 of 100
 CELLS = 1 << 22
 SLICES = 64
 TOKEN_BYTES = 6
-PARITY_BITS = 2048
+LEAST_PARITY_BITS = 512
+# Sets count as similar without being compared if that is wrong less often than two 64-bit hashes agree by chance.
+CERTAINTY = 64 * log(2)
 # How many further leaders crowded lists get at a time.
 LEADERS = 8
 # Pairs of a set's first shingles grow with the square of its size: beyond this size they always cost more than lists.
@@ -82,9 +84,9 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     """``(doc_id, n, k1, k2, common, parity, head)``: what the search needs of each document's shingle set.
 
     ``k1, k2`` identify the set. ``head`` packs the hashes of its first shingles, rare ones first, and ``common``
-    estimates how long their inverted lists are. ``parity`` has a bit for each of PARITY_BITS hash cells, set if an odd
-    number of shingles fell there: where two sets' bits differ, so do the sets. Whole sets aren't stored, as few are
-    ever compared.
+    estimates how long their inverted lists are. ``parity`` has a bit for each hash cell, about as many as shingles, set
+    if an odd number of shingles fell there: where two sets' bits differ, so do the sets. Whole sets aren't stored, as few
+    are ever compared.
     """
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
@@ -98,10 +100,11 @@ def shingle_sets(documents: DataFrame, levels: np.ndarray) -> DataFrame:
                 ordered = np.sort(of << np.uint64(48) | found >> np.uint64(16))
                 head = ordered[:n - common_least(n) + 2]
                 first = head[:n - common_least(n) + 1] >> np.uint64(48)
+                bits = max(LEAST_PARITY_BITS, 1 << n.bit_length())
                 key = xxhash.xxh3_128_digest(found.tobytes())
                 rows.append((doc_id, n, int.from_bytes(key[:8], "little", signed=True),
                              int.from_bytes(key[8:], "little", signed=True), float(np.exp2(first[first > 0]).sum()),
-                             np.packbits(np.bincount(found & np.uint64(PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes(),
+                             np.packbits(np.bincount(found & np.uint64(bits - 1), minlength=bits) & 1).tobytes(),
                              head.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()))
             out = pd.DataFrame(rows, columns=["doc_id", "n", "k1", "k2", "common", "parity", "head"])
             yield out.astype({"doc_id": "Int64"})
@@ -201,12 +204,29 @@ def whole_sets(documents: DataFrame) -> DataFrame:
     return documents.mapInPandas(sets, "doc_id long, n long, hashes binary")
 
 
-@F.pandas_udf(LongType())
-def differing_bits(x: pd.Series, y: pd.Series) -> pd.Series:
-    if not len(x):
-        return pd.Series([], dtype="int64")
-    bits = np.frombuffer(b"".join(x), np.uint8) ^ np.frombuffer(b"".join(y), np.uint8)
-    return pd.Series(np.bitwise_count(bits).reshape(len(x), -1).sum(1, dtype=np.int64))
+def judge(x: bytes, y: bytes, total: int) -> bool | None:
+    """What the parities of two sets with ``total`` shingles tell: similar, not similar, or None for neither.
+
+    Differing bits prove as many differing shingles. The other way round, too few of them are next to impossible if the sets
+    differ by more than they may: the bits are then close to independent, with a known share that differs.
+    """
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    bits, differing = 8 * len(a), int(np.bitwise_count(a ^ b).sum())
+    allowed = total * (SIMILARITY[1] - SIMILARITY[0]) // sum(SIMILARITY)
+    if differing > allowed:
+        return False
+    share, usual = differing / bits, (1 - exp(-2 * (allowed + 1) / bits)) / 2
+    if share >= usual:
+        return None
+    surprise = (share * log(share / usual) if share else 0) + (1 - share) * log((1 - share) / (1 - usual))
+    return True if bits * surprise > CERTAINTY + 1 + log(allowed + 1) / 2 else None
+
+
+@F.pandas_udf(BooleanType())
+def judged(x: pd.Series, y: pd.Series, total: pd.Series) -> pd.Series:
+    return pd.Series([judge(*row) for row in zip(x, y, total, strict=True)], dtype=object)
 
 
 @F.pandas_udf(BooleanType())
@@ -222,28 +242,43 @@ def similar(x: pd.Series, y: pd.Series) -> pd.Series:
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough.
 
-    Pairs whose parities already differ too much are dropped first, so only the texts of close pairs are read again and
-    compared as whole sets.
+    The parities decide most pairs. Only the texts of the others are read again and compared as whole sets.
     """
     def joined(pairs: DataFrame, near: DataFrame, column: str) -> DataFrame:
         return (pairs.join(near.select(F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col(column).alias("x")), "a")
                 .join(near.select(F.col("doc_id").alias("b"), "n", F.col(column).alias("y")), "b"))
 
     pairs = write_table(pairs.distinct(), "candidate_pairs")
-    most = F.expr(f"(m + n) * {SIMILARITY[1] - SIMILARITY[0]} / {sum(SIMILARITY)}")
-    close = write_table(joined(pairs, rows_of(pairs, sets), "parity").where(differing_bits("x", "y") <= most).select("a", "b").distinct(), "close_pairs")
+    close = joined(pairs, rows_of(pairs, sets), "parity").withColumn("similar", judged("x", "y", F.col("m") + F.col("n")))
+    close = write_table(close.where("similar is not false").select("a", "b", "similar").distinct(), "close_pairs")
+    doubtful = close.where("similar is null")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    whole = write_table(whole_sets(rows_of(close, texts)), "compared_sets")
-    return joined(close, whole, "hashes").where(similar("x", "y")).select("a", "b")
+    whole = write_table(whole_sets(rows_of(doubtful, texts)), "compared_sets")
+    return close.where("similar").select("a", "b").union(joined(doubtful, whole, "hashes").where(similar("x", "y")).select("a", "b"))
+
+
+def drawn_leader(seed: int) -> Column:
+    """Aggregate: the member of a list whose hash, which follows from ``seed``, is smallest."""
+    return F.min(F.struct(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "n", "rest"))
+
+
+def linkable(pairs: DataFrame) -> DataFrame:
+    """``(a, b)`` of those ``pairs`` (structs ``m`` and ``l`` with ``doc_id``, ``n``, ``rest``) that may link."""
+    return pairs.where("m.doc_id != l.doc_id").where(may_link("m", "l")).select(
+        F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b"))
 
 
 def pairs_with_leaders(members: DataFrame, lists: DataFrame, seed: int, leaders: int) -> DataFrame:
-    """Pairs (a, b) of each of ``members`` with ``leaders`` members of its list, drawn by hashes that follow from ``seed``."""
-    drawn = [F.min(F.struct(F.xxhash64("doc_id", F.lit(seed + k)), "doc_id", "n", "rest")) for k in range(leaders)]
-    chosen = lists.groupBy("key").agg(F.array(*drawn).alias("l")).select("key", F.explode("l").alias("l")).select(
-        "key", "l.doc_id", "l.n", "l.rest")
-    return (members.alias("m").join(chosen.alias("l"), "key").where("m.doc_id != l.doc_id").where(may_link("m", "l"))
-            .select(F.least("m.doc_id", "l.doc_id").alias("a"), F.greatest("m.doc_id", "l.doc_id").alias("b")))
+    """Pairs (a, b) of each of ``members`` with ``leaders`` members of one list, drawn by hashes that follow from ``seed``.
+
+    Similar documents meet in very many lists, which would all give the same pairs. So each goes by the list in which most
+    members are ``outside`` the largest group.
+    """
+    once = members.groupBy("doc_id", "n").agg(F.max(F.struct("outside", "key", "rest")).alias("in")).select(
+        "in.key", F.struct("doc_id", "n", "in.rest").alias("m"))
+    chosen = lists.join(once.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+        F.array(*[drawn_leader(seed + k) for k in range(leaders)]).alias("l"))
+    return linkable(once.join(chosen, "key").select("m", F.explode("l").alias("l")))
 
 
 def group_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -278,12 +313,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     doubtful, single = divided(sets, copies)
     single = single.union(doubtful.join(copies, ["doc_id", "k1", "k2"], "left_anti").select(sets.columns))
 
-    keys = index_keys(single, small_set_boundary(single))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    lists = write_table(keys.join(shared, "key", "left_semi"), "inverted_lists")
+    # The first leader of each list needs the same columns as the list itself, so both come from one shuffle.
+    keys = index_keys(single, small_set_boundary(single)).repartition("key")
+    first = keys.groupBy("key").agg(F.count("*").alias("members"), drawn_leader(0).alias("l")).where("members > 1")
+    led = write_table(keys.join(first.select("key", F.struct("l.doc_id", "l.n", "l.rest").alias("l")), "key"), "inverted_lists")
+    lists = led.select(keys.columns)
 
-    # First every member of a list with its leader, the one whose hash is smallest.
-    links = write_table(verified(pairs_with_leaders(lists, lists, 0, 1), sets, documents), "links")
+    # First every member of a list with its leader.
+    pairs = linkable(led.select(F.struct("doc_id", "n", "rest").alias("m"), "l"))
+    links = write_table(verified(pairs, sets, documents), "links")
     # Near copies of one text may be too far from that leader, but close to others: crowded lists get more leaders, as
     # long as these at least halve what is left to compare.
     left, before, seed = group_lists(lists, links), None, 1

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from basketry.llm.components import connected_components
 from basketry.llm.decontamination import leaked_items, without_leaks
-from basketry.llm.jaccard_join import near_duplicate_groups
+from basketry.llm.jaccard_join import LEAST_PARITY_BITS, judge, near_duplicate_groups
 from basketry.llm import main_text
 from basketry.llm.main_text import main_texts, repeated, text_blocks
 from basketry.llm.packing import TOKENIZER_FILE, BestFit, load_encoder, packed_documents
@@ -67,6 +67,23 @@ def test_groups_match_brute_force(spark, documents):
     assert len(got) == len(documents)
 
 
+def test_parities_never_contradict_the_sets():
+    rng, said = np.random.default_rng(3), set()
+    for size in (8, 60, 400, 3000, 20_000):
+        for share in np.linspace(0, 0.5, 26):
+            a = rng.integers(0, 1 << 62, size)
+            b = np.concatenate([a[int(share * size):], rng.integers(0, 1 << 62, int(share * size * rng.random() * 1.2))])
+            similar = 4 * len(np.intersect1d(a, b)) >= 3 * len(np.union1d(a, b))
+            parities = []
+            for x in (a, b):
+                bits = max(LEAST_PARITY_BITS, 1 << len(x).bit_length())
+                parities.append(np.packbits(np.bincount(x & (bits - 1), minlength=bits) & 1).tobytes())
+            told = judge(*parities, len(a) + len(b))
+            assert told is None or told == similar
+            said.add((size, told))
+    assert {(3000, True), (3000, False), (20_000, True), (8, None)} <= said
+
+
 def test_groups_of_nothing(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -91,7 +108,6 @@ def test_leaks_match_brute_force(spark):
 def test_encoder_agrees_with_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     rng, encode = random.Random(1), load_encoder(path)
     alphabet = "aAéßñ .,'\n\t\r ’ 012²½$%ªº-_s't語и\U0001f600"
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(3000)] + ["<|endoftext|> it's", "x" * 5000, " " * 999]
