@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import bound_batches, hashed_share, id_fold, read_table
+from basketry.llm.common import bound_batches, hashed_share, id_fold, read_table, scratch_name
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
@@ -161,29 +161,31 @@ def best_temperature(scored: list[tuple[list[float], int]]) -> float:
 
 
 def _logits(model: LanguageModel):
-    weights, bias = model.weights, model.bias
+    weights, bias, letters = model.weights, model.bias, letter_table()
 
     @F.pandas_udf("array<double>")
     def logits(texts: pd.Series) -> pd.Series:
-        letters = letter_table()
-
         def score(text):
             grams = None if text is None else ngrams(text, letters)
-            return None if grams is None else weights.take(grams, 0).sum(0) / len(grams) + bias
+            if grams is None:
+                return None
+            # Long texts repeat their n-grams, so counting these takes less time, and memory that doesn't grow with the text.
+            total = weights.take(grams, 0).sum(0) if len(grams) < BUCKETS else np.bincount(grams, minlength=BUCKETS) @ weights
+            return total / len(grams) + bias
 
         return texts.map(score)
 
     return logits
 
 
-def language_columns(model: LanguageModel, text: Column) -> tuple[Column, Column]:
-    """The likeliest language of ``text`` and its calibrated probability.
+def with_language(texts: DataFrame, model: LanguageModel, lang: str, score: str) -> DataFrame:
+    """``texts`` with the likeliest language of ``text`` and its calibrated probability, in columns of these names.
 
     Null texts and texts without a letter are ``und`` with probability 0, and so is every text if the model knows no
     language. Equally likely languages resolve to the alphabetically first.
     """
     if not model.languages:
-        return F.lit(UNDETERMINED), F.lit(0.0)
+        return texts.withColumns({lang: F.lit(UNDETERMINED), score: F.lit(0.0)})
     languages, temperature, logits = model.languages, model.temperature, _logits(model).func
 
     @F.pandas_udf("lang string, score double")
@@ -197,14 +199,14 @@ def language_columns(model: LanguageModel, text: Column) -> tuple[Column, Column
                 found.append((languages[int(p.argmax())], float(p.max() / p.sum())))
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    both = identify.asNondeterministic()(text)
-    return both["lang"], both["score"]
+    both = scratch_name("language")
+    found = texts.withColumn(both, identify.asNondeterministic()("text"))
+    return found.withColumns({lang: F.col(both)["lang"], score: F.col(both)["score"]}).drop(both)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` in place of any columns so named."""
-    lang, score = language_columns(model, F.col("text"))
-    return documents.withColumns({"lang_pred": lang, "score": score})
+    return with_language(documents, model, "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
