@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.llm.common import read_table, scratch_name
 from basketry.llm.decontamination import without_leaks
 from basketry.llm.jaccard_join import near_duplicate_groups
-from basketry.llm.language import UNDETERMINED, language_columns, train_language_model
+from basketry.llm.language import UNDETERMINED, train_language_model, with_language
 from basketry.llm.packing import packed_documents
 from basketry.llm.secret_scan import redact_secrets
 from basketry.sources.sinks import write_table
@@ -29,7 +29,7 @@ def keep_recognised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     lang, score = scratch_name("lang"), scratch_name("score")
-    found = docs.withColumns(dict(zip((lang, score), language_columns(model, F.col("text")), strict=True)))
+    found = with_language(docs, model, lang, score)
     return found.where((F.col(lang) != UNDETERMINED) & (F.col(score) >= LEAST_LANGUAGE_SCORE)).drop(lang, score)
 
 
