@@ -29,7 +29,7 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Outside these blocks, regular-expression engines may disagree on what is a letter.
-UNUSUAL = re.compile("[^\x00-ɏ‐-‧]")
+UNUSUAL = "[^\x00-ɏ‐-‧]"
 
 
 def load_encoder(path: str):
@@ -50,11 +50,13 @@ def load_encoder(path: str):
     pairs = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
     at = [model["vocab"][x] for x in pairs]
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
+    # Only the tokenizers library knows what else belongs to tokens that are written out in a text.
+    added = [re.escape(token.content) for token in whole.get_added_tokens_decoder().values()]
+    unusual = re.compile("|".join([UNUSUAL, *added]))
     fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if at == sorted(at) else None
 
     def encode(text: str) -> list[int]:
-        if fast is None or UNUSUAL.search(text):
+        if fast is None or unusual.search(text):
             return whole.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
@@ -131,7 +133,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, most_open: int = 1024, sequenc
 
     kept = pieces.drop("sequence_id", "offset")
     schema = StructType([*kept.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return kept.repartition(parts, F.xxhash64(*kept.columns)).mapInPandas(place, schema)
+    # In a fixed order, a task that runs again places everything as before.
+    return kept.repartition(parts, F.xxhash64(*kept.columns)).sortWithinPartitions(*kept.columns).mapInPandas(place, schema)
 
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
