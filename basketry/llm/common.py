@@ -13,16 +13,20 @@ WORD_PATTERN = "[^\x20\x09-\x0D]+"
 
 # Rows of a text table that Python workers receive at a time, and about how many bytes of them.
 TEXTS_PER_BATCH = 1000
-BYTES_PER_BATCH = "8m"
+BYTES_PER_BATCH = "2m"
+# Bytes of rows that a task gathers before it writes them to a Parquet file.
+BYTES_PER_ROW_GROUP = 16 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def bound_batches(table: DataFrame) -> None:
-    """Lower the session's Arrow batch size, so that workers hold few texts at once, however long these are."""
+    """Lower the session's batch sizes, so that readers, workers and writers hold few texts at once, however long these are."""
     conf = table.sparkSession.conf
     if not 0 < int(conf.get(BATCH_SETTING)) <= TEXTS_PER_BATCH:
         conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
+    conf.set("parquet.block.size", str(BYTES_PER_ROW_GROUP))
+    conf.set("spark.sql.parquet.columnarReaderBatchSize", str(TEXTS_PER_BATCH))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ class WordHashes(dict):
     """Hashes of words, remembered; a full memory is emptied, so it stays small on any vocabulary."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 150_000:
+        if len(self) >= 50_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
