@@ -9,10 +9,10 @@ sorted inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.stats import accuracy_tests, mcnemar_p_value
+from basketry.functions.stats import accuracy_tests, mcnemar_p_value, normal_p_value
 from basketry.operators.ranking import running_totals
 
 
@@ -206,3 +206,35 @@ def side_by_side(scored: DataFrame, key: list[str], model_col: str, models: list
     for p in preds:
         agree = agree & p.isNotNull()
     return wide.withColumn("agree", agree)
+
+
+def paired_auc_test(pairs: DataFrame, groups: list[str], label: str, first: str, second: str) -> DataFrame:
+    """DeLong's test whether the score ``second`` ranks the same rows better than ``first``, per group.
+
+    Returns ``first_auc``, ``second_auc``, ``auc_diff`` (second minus first), ``std_error`` and ``p_value``. A row's placement
+    is the share of the other class that it is ranked rightly against, ties half. The standard error comes from how far a
+    row's two placements differ. AUCs are null if a class is absent, ``std_error`` if one has a single row, and ``p_value``
+    also if the error is 0.
+    """
+    scores = pairs.select(*groups, "row_id", F.col(label).alias("label"), F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col(first).alias("score")), F.struct(F.lit(1).alias("side"), F.col(second).alias("score")))).alias("x")
+    ).select(*groups, "row_id", "label", "x.*")
+    sides = [*groups, "side"]
+    counts = cumulative_counts(score_counts(scores, sides, "label", "score"), sides, "score")
+    # Twice the number of rows of the other class on the right side, so that ties stay whole.
+    placed = counts.select(*sides, "score", "P", "N", (2 * F.col("neg_below") + F.col("neg")).alias("below"),
+                           (2 * F.col("tp") - F.col("pos")).alias("above"))
+    rows = (scores.join(placed, [*sides, "score"]).withColumn("rank", F.when(F.col("label") == 1, F.col("below")).otherwise(F.col("above")))
+            .groupBy(*groups, "row_id", "label", "P", "N").agg(*[F.sum(F.when(F.col("side") == k, F.col("rank"))).alias(f"r{k}") for k in (0, 1)]))
+
+    def variance(of: int, others: str) -> Column:
+        return F.try_divide(F.var_samp(F.when(F.col("label") == of, F.try_divide((F.col("r1") - F.col("r0")).cast("double"), 2 * F.col(others)))),
+                            F.sum(F.when(F.col("label") == of, 1)))
+
+    def area(side: int) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("label") == 1, F.col(f"r{side}"))).cast("double"), F.max(F.col("P").cast("double") * F.col("N") * 2))
+
+    tested = rows.groupBy(*groups).agg(area(0).alias("first_auc"), area(1).alias("second_auc"), F.sqrt(variance(1, "N") + variance(0, "P")).alias("std_error"))
+    tested = tested.withColumn("auc_diff", F.col("second_auc") - F.col("first_auc"))
+    return tested.select(*groups, "first_auc", "second_auc", "auc_diff", "std_error",
+                         normal_p_value(F.try_divide("auc_diff", "std_error")).alias("p_value"))
