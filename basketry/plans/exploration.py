@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import all_present, category_level
 from basketry.operators import explore
 from basketry.operators.dedup import distinct_records, unique_events
+from basketry.operators.funnel import ordered_funnel
 from basketry.operators.sketches import heavy_hitters
 from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
@@ -310,3 +311,9 @@ SELECT brand, CAST(CASE WHEN price <= q[1] THEN 1 WHEN price <= q[2] THEN 2 WHEN
        count(*) FILTER (WHERE event_type = 'cart') AS carts, count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM e JOIN q USING (brand) GROUP BY 1, 2
 """
+
+
+def ordered_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shoppers view a product, then cart it, then buy it, and how long each step takes."""
+    columns = ["event_id", "event_time", "event_type", "product_id", "user_id", "user_session"]
+    return ordered_funnel(unique_events(shop_events(spark, data_dir), columns))
