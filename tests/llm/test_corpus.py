@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -192,6 +193,18 @@ def test_marked_articles_are_kept_whole():
     assert text_blocks(page) == (True, ["Head & more", "one two", "three"])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='site has-sidebar'", "form id='aspnetForm'", "div class='social-issues'", "div class='sidebar'"])
+def test_articles_survive_any_wrapper(wrapper):
+    page = f"<body><{wrapper}><nav>menu</nav><article><p>text</p></article><aside><article>teaser</article></aside></{wrapper.split()[0]}>"
+    assert text_blocks(page) == (True, ["text"])
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    assert text_blocks("<div class='page no-sidebar'><p>text</p>" + "<a " * 30_000)[1][0] == "text"
+    assert time.process_time() - began < 5
+
+
 def test_repeats_by_brute_force():
     rng = random.Random(4)
     words, pages = np.array([rng.randrange(3) for _ in range(300)]), np.repeat(np.arange(6), 50)
