@@ -1,7 +1,7 @@
 """Finding secrets in texts, also below layers of encoding.
 
 A text is scanned as it stands. Then a worklist unwraps what is encoded in it: percent-encoding and ``\\uXXXX`` escapes
-(the whole text with the escapes replaced), base64 runs, wrapped ones too, and gzip, zlib or bzip2 data inside base64. Every new layer is
+(the whole text with the escapes replaced), base64 runs, wrapped ones too, and gzip, zlib or bzip2 data inside either. Every new layer is
 scanned and unwrapped in turn until nothing new appears; a layer seen before is not opened again, which ends cycles.
 Each layer carries the span of the original text that every one of its characters came from, so a secret found five
 layers down is reported at the characters to remove.
@@ -10,13 +10,13 @@ layers down is reported at the characters to remove.
 from __future__ import annotations
 
 import base64
-import bz2
 import codecs
 import hashlib
 import re
-import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -25,19 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from basketry.llm.common import bound_batches, read_table
+from basketry.llm.packed_bytes import as_text, texts_in, unpacked, unpacker_of
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4})*")
+# Escapes of escape signs, each hiding the next: such a chain stands for one sign, however long it is.
+CHAIN = re.compile(r"%(?:25|5[cC](?:u005[cC])*+u0025){2,}+|\\(?:u005[cC]|u0025(?:25)*+5[cC]){2,}+")
+ESCAPES = re.compile(rf"{CHAIN.pattern}|(?:%[0-9A-Fa-f]{{2}})+|\\u[0-9A-Fa-f]{{4}}(?:\\u[0-9A-Fa-f]{{4}})*")
 # A base64 run starts with at least so many characters.
 LEAST_RUN = 16
 BASE64 = re.compile(rf"([A-Za-z0-9+/_-]{{{LEAST_RUN},}})={{0,2}}")
 # A further line of a wrapped run, indented or quoted perhaps. Words with others behind them are no such line.
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t>]*([A-Za-z0-9+/_-]++)={0,2}+(?![ \t]+[^\s])")
-# What one compressed run may unpack to. Anything beyond is an archive or a bomb rather than text.
-MAX_UNPACKED = 64 << 20
+# gzip, zlib or bzip2 data in percent-encoding, which leaves letters, digits and a few marks as they are.
+PACKED_ESCAPES = re.compile(r"(?:%1[fF]%8[bB]|(?:x|%78)(?:%01|%5[eE]|%9[cC]|%[dD][aA])|BZh[1-9]1AY%26SY)(?:[\w.~/+!'()*-]|%[0-9A-Fa-f]{2})*+", re.ASCII)
 SPAN_TYPE = ArrayType(StructType([StructField("kind", StringType()), *[StructField(x, IntegerType()) for x in ("start", "end", "depth")]]))
 
 
@@ -60,7 +63,9 @@ def unescape(text: str) -> tuple[str, array, array] | None:
         starts.extend(range(at, m.start()))
         ends.extend(range(at + 1, m.start() + 1))
         run = m[0]
-        if run[0] == "%":
+        if CHAIN.fullmatch(run):
+            plain, width, sizes = run[0], 1, [len(run)]
+        elif run[0] == "%":
             # One byte at a time keeps each character with the bytes that spell it.
             plain, width = unquote_to_bytes(run).decode("utf-8", "surrogateescape"), 3
             sizes = [1 if 0xDC80 <= ord(c) <= 0xDCFF else len(c.encode()) for c in plain]
@@ -93,41 +98,33 @@ def line_bytes(lines: list[str], first: int, end: int) -> Iterator[bytes]:
         rest = rest[whole:]
 
 
-def unpacker_of(data: bytes):
-    """A decompressor if ``data`` starts as gzip, zlib or bzip2 data do."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        return zlib.decompressobj(47)
-    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+def packed_end(lines: list[str], first: int) -> int:
+    """The line after the compressed streams that start with line ``first``; ``first`` if none does."""
+    end = first
 
-
-def unpack(unpacker, lines: list[str], first: int) -> tuple[bytes, int]:
-    """What the data from line ``first`` on unpack to, as far as they are sound, and the line after them."""
-    parts, size, end = [], 0, first
-    try:
+    def read() -> Iterator[bytes]:
+        nonlocal end
         for data in line_bytes(lines, first, len(lines)):
-            parts.append(unpacker.decompress(data, MAX_UNPACKED - size))
-            size += len(parts[-1])
             end += 1
-            if unpacker.eof or size >= MAX_UNPACKED:
-                break
-    except (zlib.error, OSError):
-        pass
+            yield data
+
+    pieces, head = read(), next(line_bytes(lines, first, first + 1))
+    while unpacker := unpacker_of(head):
+        rest = []
+        for _ in unpacked(unpacker, pieces if end == first else chain([head], pieces), rest):
+            pass
+        head = b"".join(rest)
     # Without padding, the last bytes of one stream may only come with the next line, which can be a stream of its own.
     if end - first > 1 and unpacker_of(next(line_bytes(lines, end - 1, end))):
         end -= 1
-    return b"".join(parts), max(end, first + 1)
-
-
-def decode_base64(lines: list[str], first: int) -> tuple[str | None, int]:
-    """The text that starts with line ``first`` of a base64 run (None: no text), and the line after it."""
-    if unpacker := unpacker_of(next(line_bytes(lines, first, first + 1))):
-        data, end = unpack(unpacker, lines, first)
-        if data:
-            try:
-                return data.decode("utf-8"), end
-            except UnicodeDecodeError:
-                return None, end
-    decoder, end = codecs.getincrementaldecoder("utf-8")(), first
+    return end
+
+
+def content_end(lines: list[str], first: int) -> int:
+    """The line after the compressed data or UTF-8 text that starts with line ``first``; ``first`` if neither does."""
+    if (end := packed_end(lines, first)) > first:
+        return end
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
         for data in line_bytes(lines, first, len(lines)):
             decoder.decode(data)
@@ -137,9 +134,7 @@ def decode_base64(lines: list[str], first: int) -> tuple[str | None, int]:
         end = min(end, len(lines) - 1)  # from here on it is something else
     if sum(len(lines[k]) for k in range(first, end)) % 4 == 1:
         end -= 1
-    if end <= first:
-        return None, first + 1
-    return b"".join(line_bytes(lines, first, end)).decode("utf-8", "ignore"), end
+    return max(end, first)
 
 
 def base64_texts(text: str) -> Iterator[tuple[int, int, str]]:
@@ -159,43 +154,83 @@ def base64_texts(text: str) -> Iterator[tuple[int, int, str]]:
             if size < width:
                 break
             width = size
-        at, first = ends[-1], 0
+        at, first, known, strange = ends[-1], 0, 0, False
         lines = [text[a:b] for a, b in spans]
         while first < len(lines):
-            plain, end = decode_base64(lines, first) if len(lines[first]) >= LEAST_RUN else (None, first + 1)
-            if plain is not None and len(plain) >= 8:
-                yield spans[first][0], ends[end - 1], plain
-            first = end
+            end = content_end(lines, first) if len(lines[first]) >= LEAST_RUN else first
+            strange |= end == first and len(lines[first]) >= LEAST_RUN
+            for plain in texts_in(b"".join(line_bytes(lines, first, end))):
+                if len(plain) >= 8:
+                    known += len(scan(plain))
+                    yield spans[first][0], ends[end - 1], plain
+            first = max(end, first + 1)
+        if strange:
+            # Text in another encoding: its lines can't be told from what follows them, so the run is read as a whole.
+            plain = as_text(b"".join(line_bytes(lines, 0, len(lines))))
+            if not known or len(scan(plain)) > known:
+                yield spans[0][0], ends[-1], plain
+
+
+def escaped_texts(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of the percent-encoded compressed data in ``text``."""
+    for m in PACKED_ESCAPES.finditer(text):
+        data = unquote_to_bytes(m[0].replace("+", " "))
+        if unpacker_of(data):
+            yield from ((*m.span(), plain) for plain in texts_in(data))
+
+
+class Layer(NamedTuple):
+    """A text, and where in the original each character starts and ends; a number if that is the same for all of them."""
+
+    text: str
+    starts: Sequence[int] | int
+    ends: Sequence[int] | int
+    depth: int
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """What ``start:end`` of this layer is in the original."""
+        return (self.starts, self.ends) if isinstance(self.starts, int) else (self.starts[start], self.ends[end - 1])
+
+
+def inner_layers(layer: Layer) -> Iterator[Layer]:
+    """What one step of decoding finds in ``layer``."""
+    text, starts, ends, depth = layer
+    if ("%" in text or "\\u" in text) and (plain := unescape(text)):
+        new, froms, tos = plain
+        if isinstance(starts, int):
+            froms, tos = starts, ends
+        elif depth:
+            froms, tos = array("q", (starts[i] for i in froms)), array("q", (ends[i - 1] for i in tos))
+        yield Layer(new, froms, tos, depth + 1)
+    for start, end, new in chain(base64_texts(text), escaped_texts(text) if "%" in text else ()):
+        yield Layer(new, *layer.span(start, end), depth + 1)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of every secret in ``text``, by start, then kind, then end; depth 0 stands unencoded.
 
-    A span found again in a deeper layer is reported once, at its smallest depth.
+    A span found again in another layer is reported once, at its smallest depth. Long contents of compressed data pass
+    window by window, so memory stays bounded; time grows with what a text unpacks to.
     """
-    found = {(start, kind, end): 0 for start, kind, end in scan(text)}
-    # Of each open layer: its text, the start and end in the original of each character (None: the same), its depth.
-    work, seen = [(text, None, None, 0)], {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    found, seen = {}, set()
+    # One open iterator per depth: a layer's own contents come before its neighbours, which aren't unpacked until then.
+    work = [iter([Layer(text, range(len(text)), range(1, len(text) + 1), 0)])]
     while work:
-        layer, starts, ends, depth = work.pop(0)
-        inner = []
-        if ("%" in layer or "\\u" in layer) and (plain := unescape(layer)):
-            new, froms, tos = plain
-            if starts is not None:
-                froms, tos = array("q", (starts[i] for i in froms)), array("q", (ends[i - 1] for i in tos))
-            inner.append((new, froms, tos))
-        for low, high, new in base64_texts(layer):
-            if starts is not None:
-                low, high = starts[low], ends[high - 1]
-            inner.append((new, array("q", [low]) * len(new), array("q", [high]) * len(new)))
-        for new, froms, tos in inner:
-            # The same content elsewhere in the text is another secret to remove, so the place belongs to the key.
-            key = hashlib.sha256(f"{froms[0]}:{tos[-1]}:{new}".encode("utf-8", "surrogatepass")).digest()
-            if key not in seen:
-                seen.add(key)
-                for start, kind, end in scan(new):
-                    found.setdefault((froms[start], kind, tos[end - 1]), depth + 1)
-                work.append((new, froms, tos, depth + 1))
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        # The same content elsewhere in the text is another secret to remove, so the place belongs to the key.
+        place = layer.span(0, len(layer.text))
+        key = hashlib.sha256(f"{place}{layer.text}".encode("utf-8", "surrogatepass")).digest()
+        if key in seen:
+            continue
+        seen.add(key)
+        for start, kind, end in scan(layer.text):
+            start, end = layer.span(start, end)
+            found[start, kind, end] = min(layer.depth, found.get((start, kind, end), layer.depth))
+        work.append(inner_layers(layer))
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 

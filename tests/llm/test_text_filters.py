@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import hashlib
 import re
+import time
 import urllib.parse
 import zlib
 
@@ -64,10 +67,63 @@ def test_secrets_beside_unprintable_characters(mark):
     assert find_secrets(code) == [("assign", 0, len(code), 1)]
 
 
+def nested(data: bytes, levels: int) -> bytes:
+    for _ in range(levels):
+        data = gzip.compress(data, mtime=0)
+    return data
+
+
+SECRET = b"token: a1b2c3d4e5f6"  # made up, as are the texts around it
+
+
+@pytest.mark.parametrize("data", [
+    nested(SECRET, 2), nested(SECRET, 250), zlib.compress(zlib.compress(SECRET)), nested(b"nothing here", 1) + nested(SECRET, 1),
+    nested(b"nothing here", 1) + nested(SECRET, 2), "café ".encode("latin-1") + SECRET, SECRET.decode().encode("utf-16"),
+    "ключ ".encode("utf-16") + SECRET.decode().encode("utf-16-le"), nested("é".encode("latin-1") + SECRET, 1),
+    nested(b"w1 " * 3_000_000 + SECRET, 1)],
+    ids=["gzip twice", "gzip 250 times", "zlib twice", "second stream", "nested second stream", "latin-1", "utf-16", "utf-16 cyrillic",
+         "latin-1 in gzip", "long"])
+def test_secrets_are_found_in_bytes(data):
+    code = base64.b64encode(data).decode()
+    assert find_secrets(f"see {code} there") == [("assign", 4, 4 + len(code), 1)]
+
+
+@pytest.mark.parametrize("pack", [lambda d: nested(d, 1), zlib.compress, bz2.compress])
+def test_secrets_are_found_in_percent_encoded_bytes(pack):
+    code = urllib.parse.quote(pack(SECRET))
+    assert ("assign", 4, 4 + len(code), 1) in find_secrets(f"see {code} there")
+
+
+def test_secret_in_wrapped_latin_1():
+    # The secret crosses a line end behind a letter that isn't UTF-8.
+    code = base64.b64encode(b"some plain words " * 9 + "é".encode("latin-1") + b" more words " * 4 + SECRET + b" tail" * 20).decode()
+    cut = [code[i:i + 76] for i in range(0, len(code), 76)]
+    assert any(kind == "assign" for kind, *_ in find_secrets("\n".join(cut)))
+
+
 def test_cycles_end():
     assert find_secrets("%25" * 2000 + "%2525" + "A" * 5000) == []
 
 
+@pytest.mark.parametrize("chain", ["%" + "25" * 100_000 + "3D", "%" + "5cu0025" * 50_000 + "3D", "\\" + "u005c" * 50_000 + "u003d"])
+def test_long_chains_of_escapes_open_at_once(chain):
+    began = time.monotonic()
+    assert ("assign", 0, 5 + len(chain) + 12, 2) in find_secrets(f"token{chain}a1b2c3d4e5f6")
+    assert time.monotonic() - began < 5
+
+
+def test_plain_secrets_match_a_plain_scan(spark, small_dir):
+    patterns = {"assign": r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
+                "access": "(?P<value>AKIA[A-Z0-9]+)", "hex": "(?P<value>[0-9a-f]+)"}
+    least = {"assign": 8, "access": 16, "hex": 32}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    for r in document_secrets(spark, small_dir).collect():
+        spans = [(m.start(), list(least).index(kind), f"{kind}:{m.start()}:{m.end()}") for kind, pattern in patterns.items()
+                 for m in re.finditer(pattern, texts[r.doc_id], re.ASCII) if len(m["value"]) >= least[kind]]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[1] == k for s in spans) for k in range(3))
+        assert r.base_sha256 == hashlib.sha256(",".join(s[2] for s in sorted(spans)).encode()).hexdigest()
+
+
 def test_secret_rules():
     assert find_secrets("PassWord = 'short' AKIA1234 abcdef0123456789") == []
     assert find_secrets("api_key='12345678'") == [("assign", 0, 17, 0)]
@@ -82,13 +138,6 @@ def test_redaction_keeps_other_columns(spark):
     assert redact_secrets(docs).count() == len(ODD) + 1
 
 
-def test_document_secrets_counts(spark, small_dir):
-    rows = document_secrets(spark, small_dir)
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    for r in rows.collect():
-        assert r.n_hex == len(re.findall("[0-9a-f]{32,}", texts[r.doc_id]))
-
-
 def test_language_on_held_out_documents(spark, small_dir):
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     got = document_languages(spark, small_dir).join(truth, "doc_id").where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
