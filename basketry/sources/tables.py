@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.sources.csv_records import csv_records
+
 # The canonical event columns, in stored order.
 EVENT_COLUMNS = [
     "event_id", "event_time", "event_type", "product_id", "category_id",
@@ -68,37 +71,25 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores", SCORES_SCHEMA)
 
 
-def read_events_csv(spark: SparkSession, path: str, file_column: str | None = None) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Events from header CSV files with the declared schema (no inference pass).
 
-    Times are read as written (``yyyy-MM-dd HH:mm:ss``, optionally with a
-    ``UTC`` suffix) into ``timestamp_ntz``; an empty field is null. Quoted text
-    may hold commas, doubled quotes and line breaks, so each file is read by one
-    task. Rows get an ``event_id`` that counts up within each file; its start
-    depends on how files are spread, so write the result before relying on the
-    ids, or use ``plans.ingest.load_csv_events``. ``file_column`` adds the file.
+    Times are read as written (``yyyy-MM-dd HH:mm:ss``, optionally with a ``UTC`` suffix) into ``timestamp_ntz``; an empty
+    field is null. Quoted text may hold commas, doubled quotes and line breaks; large files are still read in splits.
+    ``event_id`` runs from 1 by file name, then by position in the file, so reading the same files again gives the same ids.
     """
-    from pyspark.sql import functions as F
-
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in EVENTS_SCHEMA.fields
-                                if f.name != "event_id"])
-    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).option("multiLine", True).option("escape", '"')
-           .schema(text_schema).csv(path))
-    stamp = F.regexp_replace(F.col("event_time"), " UTC$", "")
-    file = [] if file_column is None else [F.col("_metadata.file_path").alias(file_column)]
-    typed = raw.select(
-        F.monotonically_increasing_id().alias("event_id"),
-        F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
-        *[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in EVENTS_SCHEMA.fields
-          if f.name not in ("event_id", "event_time")], *file)
-    return typed
+    fields = [f for f in EVENTS_SCHEMA.fields if f.name != "event_id"]
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+    row = F.from_csv("record", ", ".join(f"{f.name} string" for f in fields), options)
+    raw = csv_records(spark, path).select(F.col("record_id").cast("long").alias("event_id"), row.alias("row")).select("event_id", "row.*")
+    stamp = F.regexp_replace("event_time", " UTC$", "")
+    return raw.select(
+        "event_id", F.to_timestamp_ntz(stamp, F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
+        *[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in fields if f.name != "event_time"])
 
 
 def read_features(spark: SparkSession, path: str, label: str = "is_purchased") -> DataFrame:
     """A written feature table with the label as an integer class."""
-    from pyspark.sql import functions as F
-
     df = spark.read.parquet(path)
     return df.withColumn(label, F.col(label).cast("int"))
 

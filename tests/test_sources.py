@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from basketry.sources.csv_records import csv_records
 from basketry.sources.sinks import write_table
 from basketry.sources.tables import read_events_csv, read_features, read_predictions, shop_events
 
@@ -54,3 +58,24 @@ def test_loaded_exports_keep_text_and_number_rows_by_file(spark, tmp_path):
     assert [r.event_id for r in rows] == [1, 2, 3]
     assert (rows[0].category_code, rows[0].brand, rows[0].price, rows[0].user_session) == ("a,b", 'say "x"\nthen', 1.25, " s ")
     assert (rows[1].brand, rows[1].user_session, rows[2].brand) == (None, None, "last")
+
+
+@pytest.mark.parametrize("split_bytes", [300, 1 << 20])
+def test_records_across_splits(spark, tmp_path, split_bytes):
+    # Made-up rows with line breaks, blank lines and doubled quotes inside quoted text, cut by splits at any place.
+    rows = [[str(i), ["plain", "two\nlines", "\n\n", 'a "quoted"\n\n"word"', "x" * 90, "cr\r\nlf"][i % 6], "end"] for i in range(120)]
+    for part, name in enumerate(["b.csv", "a.csv"]):
+        with open(tmp_path / name, "w", newline="") as out:
+            writer = csv.writer(out, lineterminator="\r\n" if part else "\n")
+            writer.writerows([["id", "text", "last"], *rows[60 - 60 * part:120 - 60 * part]])
+            out.write("\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        records = csv_records(spark, str(tmp_path)).orderBy("record_id").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [r.record_id for r in records] == list(range(1, 121))
+    assert [next(csv.reader(io.StringIO(r.record, newline=""))) for r in records] == rows
