@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import all_present, category_level
-from basketry.operators import explore
+from basketry.operators import explore, returning
+from basketry.operators.bootstrap import ratio_intervals
 from basketry.operators.dedup import distinct_records, unique_events
 from basketry.operators.funnel import ordered_funnel
 from basketry.operators.sketches import heavy_hitters
+from basketry.sources.sinks import write_table
 from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
 # Shared DuckDB fragments: one row per event_id, and the complete subset.
@@ -81,6 +83,23 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.approx_daily_visitors(ev)
 
 
+def returning_visitors(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
+    """Estimated visitors of each UTC day, and how many of them came again on each of the next ``max_days`` days.
+
+    The sketches of the days are written first; pairs of days are then compared without reading events again.
+    """
+    events = shop_events(spark, data_dir).where(all_present(EVENT_COLUMNS))
+    return returning.returning_visitors(write_table(returning.visitor_sketches(events), "visitor_sketches"), max_days)
+
+
+def funnel_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion rates between views, carts and purchases with 95% intervals, on complete events."""
+    events = unique_events(shop_events(spark, data_dir), ["event_type", "user_id"], complete_only=True)
+    users = explore.funnel_counts(events, ["user_id"])
+    return ratio_intervals(users, "user_id", {
+        "purchase_per_view": ("purchases", "views"), "cart_per_view": ("carts", "views"), "purchase_per_cart": ("purchases", "carts")}, [])
+
+
 def funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion rates between views, carts and purchases on complete event counts."""
     ev = unique_events(shop_events(spark, data_dir), ["event_type"], complete_only=True)

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.backtest import backtest, week_of
+from basketry.models.calibration import calibrated, fit_calibration, reliability
 from basketry.models.features import WITH_RFM, WITHOUT_RFM, category_bins, fit_indexers
 from basketry.models.learners import BASE_LEARNERS, class1_probability, fit, spread_for_fitting
 from basketry.models.stacking import (
     PreparedSplit, prepare, run_learner, run_suite, holdout_auc, with_predictions,
 )
+from basketry.models.trees import predictor_gains, split_nodes
 from basketry.operators.evaluation import CELLS, auc, classification_metrics, confusion_counts, roc_curve
 from basketry.operators.sampling import balanced_sample, train_test_split
 from basketry.plans.carts import (
@@ -172,6 +174,26 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("event_id", "model", "fold", "is_purchased", "p1")
 
 
+def calibrated_cart_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test carts with each base learner's score and the purchase probability that it stands for.
+
+    The calibration learns from out-of-fold scores of the training carts only.
+    """
+    prep = prepared(spark, data_dir, "with_rfm")
+    parts = []
+    for name in BASE_LEARNERS:
+        result = run_learner(prep, name)
+        parts.append(calibrated(fit_calibration(result.oof, "is_purchased", "p1"), result.test, "p1"))
+    return reduce(DataFrame.unionByName, parts).select("event_id", "model", "is_purchased", "p1", "p_calibrated")
+
+
+def purchase_score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against actual purchase share of the test carts in ten ranges, for raw and for calibrated scores."""
+    scores = calibrated_cart_scores(spark, data_dir).select("model", "is_purchased", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("scores"), F.col(column).alias("p")) for name, column in (("raw", "p1"), ("calibrated", "p_calibrated"))])))
+    return reliability(scores, ["model", "scores"], "is_purchased", "p")
+
+
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled out-of-fold AUC per base learner, with the range of per-fold AUCs."""
     oof = out_of_fold_scores(spark, data_dir)
@@ -255,6 +277,12 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str, k: int = 10)
     return spark.createDataFrame(data, "rank int, feature string, importance double")
 
 
+def boosted_split_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the boosted classifier splits on each predictor, and what a split gains on average and in all."""
+    nodes = split_nodes(spark, boosted_fit(spark, data_dir).model_path, [*WITHOUT_RFM.categorical, *WITHOUT_RFM.numeric])
+    return predictor_gains(nodes)
+
+
 def predict_cart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled cart of the base table scored by the fitted boosted classifier."""
     fit = boosted_fit(spark, data_dir)

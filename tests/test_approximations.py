@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from basketry.functions.columns import all_present
+from basketry.operators.bootstrap import ratio_intervals
 from basketry.operators.sketches import heavy_hitters
 from basketry.plans import customers, evaluation, exploration
+from basketry.sources.tables import EVENT_COLUMNS, shop_events
 
 
 def test_approx_daily_visitors_within_5_percent(spark, sf_dir):
@@ -66,3 +70,28 @@ def test_approx_segments_differ_only_near_cuts(spark, sf_dir):
     assert exact.keys() == approx.keys()
     differ = sum(1 for u in exact if exact[u].RFM_segmentation != approx[u].RFM_segmentation)
     assert differ <= 0.09 * len(exact)
+
+
+def test_returning_visitors_match_exact_counts(spark, sf_dir):
+    days = {}
+    for r in shop_events(spark, sf_dir).where(all_present(EVENT_COLUMNS)).select(F.to_date("event_time").alias("day"), "user_id").distinct().collect():
+        days.setdefault(r.day, set()).add(r.user_id)
+    got = {(r.event_date, r.return_date): r for r in exploration.returning_visitors(spark, sf_dir).collect()}
+    assert got.keys() == {(a, b) for a in days for b in days if 0 < (b - a).days <= 30}
+    for (a, b), r in got.items():
+        assert abs(r.visitors - len(days[a])) <= 0.03 * len(days[a])
+        assert abs(r.returned - len(days[a] & days[b])) <= 0.03 * len(days[a] | days[b])
+
+
+def test_bootstrap_intervals_cover_the_true_rate(spark):
+    # 150 made-up shops of 200 users each; every user has their own rate, 0.3 on average.
+    draw = np.random.default_rng(3)
+    rates = draw.beta(3, 7, (150, 200))
+    views = draw.integers(1, 30, (150, 200))
+    carts = draw.binomial(views, rates)
+    rows = [(s, u, int(views[s, u]), int(carts[s, u])) for s in range(150) for u in range(200)]
+    users = spark.createDataFrame(rows, "shop int, user_id long, views long, carts long")
+    found = ratio_intervals(users.repartition(7), "user_id", {"cart": ("carts", "views")}, ["shop"]).orderBy("shop").collect()
+    assert found == ratio_intervals(users.coalesce(1), "user_id", {"cart": ("carts", "views")}, ["shop"]).orderBy("shop").collect()
+    assert [r.value for r in found] == [c.sum() / v.sum() for c, v in zip(carts, views, strict=True)]
+    assert 0.88 <= np.mean([r.low <= 0.3 <= r.high for r in found]) <= 0.99

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.models.calibration import calibrated, fit_calibration, reliability
 from basketry.plans import customers, modeling
 
 
@@ -27,6 +28,32 @@ def test_boosted_importances_and_predictions(spark, small_dir):
     assert scored.where((F.col("p1") >= 0.5).cast("int") != F.col("predict")).count() == 0
 
 
+def test_split_gains_add_up_to_the_importances(spark, small_dir):
+    gains = {r.predictor: r for r in modeling.boosted_split_gains(spark, small_dir).collect()}
+    total = sum(r.total_gain for r in gains.values())
+    for r in modeling.boosted_feature_importance(spark, small_dir, k=100).collect():
+        assert r.importance == pytest.approx(gains[r.feature].total_gain / total if r.feature in gains else 0, abs=1e-9)
+
+
+def test_calibration_recovers_made_up_probabilities(spark):
+    # The true chance is the square of the score.
+    rows = [(k / 1000, int(i < k * k / 20_000)) for k in range(0, 1000, 5) for i in range(50)]
+    scored = spark.createDataFrame(rows, "p1 double, bought int")
+    fitted = calibrated(fit_calibration(scored, "bought", "p1"), scored, "p1")
+    assert fitted.agg(F.max(F.abs(F.col("p_calibrated") - F.col("p1") * F.col("p1")))).first()[0] < 0.03
+    for r in reliability(fitted, [], "bought", "p_calibrated").collect():
+        assert r.predicted == pytest.approx(r.actual, abs=1e-9)
+
+
+def test_calibration_keeps_the_order_of_test_scores(spark, small_dir):
+    for model in ("gbm", "logistic"):
+        rows = modeling.calibrated_cart_scores(spark, small_dir).where(F.col("model") == model).orderBy("p1").collect()
+        fitted = [r.p_calibrated for r in rows]
+        assert fitted == sorted(fitted) and 0 <= fitted[0] and fitted[-1] <= 1
+    table = modeling.purchase_score_reliability(spark, small_dir).groupBy("model", "scores").agg(F.sum("rows")).collect()
+    assert len(table) == 6 and len({r[2] for r in table}) == 1
+
+
 def test_report_covers_both_variants_on_the_same_test_rows(spark, small_dir):
     report = modeling.purchase_model_report(spark, small_dir).collect()
     assert len({(r.variant, r.model) for r in report}) == len(report) == 8
