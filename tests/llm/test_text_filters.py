@@ -222,6 +222,21 @@ def test_national_phone_numbers(spark):
     assert [text[k] for k in range(100, 100 + len(others))] == others
 
 
+def test_one_person_has_one_surrogate(spark):
+    # Made-up people and numbers.
+    rows = [(1, "Mrs. Anna Miller met Mrs. Miller and Mrs. MILLER. Yesterday Anna Miller left."), (2, "Dr. Miller; Mr. Jean-Pierre O'Neil"),
+            (3, "Mr. John Fitzgerald Kennedy"), (4, "+49 30 1234567"), (5, "(248) 555-6359"), (6, "+1 248 555 6359"), (7, "4539 1488 0343 6467")]
+    text = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect()}
+    given, family = re.match(r"Mrs\. (\S+) (\w+) met", text[1]).groups()
+    assert text[1] == f"Mrs. {given} {family} met Mrs. {family} and Mrs. {family.upper()}. Yesterday {given} {family} left."
+    assert text[2].startswith(f"Dr. {family}; Mr. ") and not re.search("Miller|Anna M|Jean|Neil", text[1] + text[2])
+    assert not re.search("John|Fitzgerald|Kennedy", text[3])
+    assert re.fullmatch(r"\+49 \d\d \d{7}", text[4]) and text[4] != rows[3][1]
+    assert re.sub(r"\D", "", text[6]) == "1" + re.sub(r"\D", "", text[5]) and text[5] != rows[4][1]
+    digits = [int(c) for c in text[7] if c.isdigit()][::-1]
+    assert sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) in range(0, 200, 10) and text[7] != rows[6][1]
+
+
 def test_surrogates_stay_distinct(spark):
     # 5,000 three-syllable surnames out of 4,096 must clash and be drawn again.
     names = spark.range(5000).select(F.lit("name").alias("kind"), F.concat(F.lit("fX"), "id").alias("identity"))
