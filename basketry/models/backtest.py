@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import event_weekday, timestamp_literal
 from basketry.models.features import WITH_RFM, FeatureSpec
-from basketry.models.learners import fit
+from basketry.models.learners import fit, save
 from basketry.models.stacking import prepare, test_scores
 from basketry.operators.evaluation import auc
 from basketry.sources.sinks import write_table
@@ -46,7 +46,7 @@ def week_scores(rows: DataFrame, run_dir: str, learner: str, spec: FeatureSpec)
     prep = prepare(rows.withColumn("fold", F.lit(0)), spec, run_dir)
     try:
         model = fit(learner, prep.train, spec, prep.max_bins)
-        model.write().overwrite().save(os.path.join(run_dir, "model"))
+        save(model, os.path.join(run_dir, "model"))
         return write_table(test_scores(model, prep, learner), "week_scores", os.path.join(run_dir, "scores"))
     finally:
         prep.train.unpersist()
