@@ -27,13 +27,17 @@ class ChangelogTable:
         self.keys = keys
         self.schema = schema
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Record the changed rows of one micro-batch (a ``_deleted`` column marks removals)."""
+    def write_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Record the changed rows of one micro-batch (a ``_deleted`` column marks removals).
+
+        Returns the recorded rows as stored. Steps that go on from these read files, where ``changes`` would run the batch again.
+        """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         cols = [f.name for f in self.schema.fields]
-        changes.select(*cols, DELETED).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"batch_id={batch_id}"))
+        path = os.path.join(self.path, f"batch_id={batch_id}")
+        changes.select(*cols, DELETED).write.mode("overwrite").parquet(path)
+        return changes.sparkSession.read.schema(self.schema).parquet(path)
 
     def _latest_compaction(self, spark: SparkSession, before_batch: int | None) -> int | None:
         try:
@@ -76,7 +80,7 @@ class ChangelogTable:
             return spark.createDataFrame([], self.schema)
         if before_batch is not None:
             history = history.where(F.col("batch_id") < before_batch)
-        values = [c for c in cols if c not in self.keys] + [DELETED]
-        latest = history.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.where(~F.col(f"_v.{DELETED}")).select(*self.keys, *[f"_v.{c}" for c in cols if c not in self.keys])
+        # Column by column, since Spark sorts all rows to aggregate structs.
+        latest = history.groupBy(*self.keys).agg(*[
+            F.max_by(c, "batch_id").alias(c) for c in [*cols, DELETED] if c not in self.keys])
+        return latest.where(~F.col(DELETED)).select(*self.keys, *[c for c in cols if c not in self.keys])
