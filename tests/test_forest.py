@@ -49,3 +49,23 @@ def test_deep_trees_are_grown_from_rows(carts, tmp_path, monkeypatch, group):
     learners.save(model, str(tmp_path / "forest"))
     again = forest.ForestModel.load(carts.sparkSession, str(tmp_path / "forest"))
     assert again.scores(carts, "is_purchased").exceptAll(found).count() == 0
+
+
+def test_rows_are_scored_in_blocks_by_the_mean_vote_of_all_trees(carts, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 70)
+    monkeypatch.setattr(forest, "ROWS_PER_GROUP", 400)
+    model = learners.fit("random_forest", carts, SPEC, 32)
+    # One id is missing, and another stands for two carts.
+    odd = carts.where("event_id < 500").withColumn("event_id", F.when(F.col("event_id") > 0, F.greatest("event_id", F.lit(2))))
+    scored = model.scores(odd, "is_purchased")
+    # Rows aren't repeated for each tree.
+    assert "Generate" not in scored._jdf.queryExecution().toString()
+    trees = {(t.tree, t.leaf): [np.array(x) for x in (t.predictor, t.threshold, t.child, t.share)] for t in model.trees.collect()}
+    votes: dict = {}
+    for r in model.top.transform(odd).collect():
+        x = np.array([[r[c] for c in model.predictors]])
+        found = [forest.shares(x, *trees[t, int(leaf)])[0] for t, leaf in enumerate(r.leaf) if (t, int(leaf)) in trees]
+        votes.setdefault((r.event_id, r.is_purchased), []).extend(found)
+    got = {(r.event_id, r.is_purchased): r.p1 for r in scored.collect()}
+    assert len(got) == scored.count() == 499
+    assert got == pytest.approx({k: np.mean(v) for k, v in votes.items()})
