@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.models import learners
 from basketry.models.features import WITH_RFM
 from basketry.models.stacking import FOLDS, prepare, run_learner, run_suite, holdout_auc
 from basketry.operators.evaluation import auc
@@ -99,3 +100,12 @@ def test_results_follow_the_events_table(spark, tmp_path):
     assert _key(spark, str(tmp_path), "split") == before
     spark.range(1).select(F.col("id").alias("event_id")).write.mode("append").parquet(path)
     assert _key(spark, str(tmp_path), "split") != before
+
+
+def test_linear_fits_add_up_few_partitions(planted, monkeypatch):
+    seen = []
+    monkeypatch.setattr(learners, "fit", lambda name, rows, *rest: seen.append(rows.rdd.getNumPartitions()))
+    rows = planted.select("event_id", (F.col("event_id") % 2).cast("int").alias("fold")).repartition(40)
+    learners.fit_without_folds("logistic", rows, WITH_RFM, 32, [0, 1, None])
+    # Each partition sends its own sums at every step.
+    assert len(seen) == 3 and max(seen) <= 4
